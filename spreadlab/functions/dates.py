@@ -38,4 +38,4 @@ def file_month(col: Column | str) -> Column:
     """First 'YYYY-MM' in a file name as the first day of that month; NULL when
     absent or not a valid month."""
     ym = F.regexp_extract(_c(col), r"(\d{4}-\d{2})", 1)
-    return F.try_to_date(F.concat(ym, F.lit("-01")), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.concat(ym, F.lit("-01")), "yyyy-MM-dd")
