@@ -21,7 +21,9 @@ def batch_name(text: str) -> str:
 
 
 class AppendTable:
-    def __init__(self, spark: SparkSession, base_paths: list[str], append_dir: str, columns: list[str]):
+    def __init__(self, spark: SparkSession, base_paths: list[str], append_dir: str, columns: list[str],
+                 extra: list[str] | None = None):
+        self.extra = list(extra or [])
         self.spark = spark
         self.base_paths = list(base_paths)
         self.append_dir = append_dir.rstrip("/")
@@ -53,7 +55,8 @@ class AppendTable:
         """Write ``rows`` as batch ``name`` (replacing an earlier attempt) and
         return them as written."""
         path = f"{self.append_dir}/batch={name}"
-        rows.select(*self.columns).write.mode("overwrite").parquet(path)
+        keep = self.columns + [c for c in self.extra if c in rows.columns]
+        rows.select(*keep).write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
     def next_id(self, column: str) -> int:
