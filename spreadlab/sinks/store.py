@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 def batch_name(text: str) -> str:
     """A folder-safe batch name for a source file or run label."""
-    return re.sub(r"[^A-Za-z0-9._-]+", "_", text).strip("_") or "batch"
+    return re.sub(r"[^A-Za-z0-9._-]+", "_", text) or "batch"
 
 
 class AppendTable:
@@ -35,7 +35,8 @@ class AppendTable:
         except AnalysisException:
             return None
 
-    def read(self, with_batch: bool = False, exclude_batch: str | None = None) -> DataFrame:
+    def read(self, with_batch: bool = False, exclude_batch: str | None = None,
+             exclude_batches: list[str] | None = None) -> DataFrame:
         """All stored rows; ``with_batch`` adds the batch column (NULL for base rows)."""
         base = self.spark.read.parquet(*self.base_paths).select(*self.columns) if self.base_paths else None
         parts = []
@@ -45,6 +46,8 @@ class AppendTable:
         if app is not None:
             if exclude_batch is not None:
                 app = app.where(F.col("batch") != F.lit(exclude_batch))
+            if exclude_batches:
+                app = app.where(~F.col("batch").isin(*exclude_batches))
             parts.append(app.select(*self.columns, "batch") if with_batch else app.select(*self.columns))
         out = parts[0]
         for p in parts[1:]:
@@ -59,6 +62,13 @@ class AppendTable:
         rows.select(*keep).write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def append_batches(self, rows: DataFrame, batch_col: str) -> None:
+        """Write several batches in one job, one per value of ``batch_col``;
+        only the batches present in ``rows`` are replaced."""
+        keep = self.columns + [c for c in self.extra if c in rows.columns]
+        (rows.select(*keep, F.col(batch_col).alias("batch")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.append_dir))
+
     def next_id(self, column: str) -> int:
         """One past the largest stored value of a serial column (a single scalar)."""
         row = self.read().agg(F.max(column).alias("m")).first()
