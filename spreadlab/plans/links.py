@@ -140,6 +140,20 @@ def orphan_comments(comments: DataFrame, submissions: DataFrame) -> DataFrame:
                                         F.count(F.lit(1)).alias("threads"))
 
 
+def flagged_comment_activity(comments: DataFrame, submissions: DataFrame, flagged_links: DataFrame) -> DataFrame:
+    """Per post subreddit and UTC month of the comment: comments on stored
+    posts, those under posts linking flagged domains, and the share.  Comments
+    are reduced to one row per thread and month before meeting the posts."""
+    per = comments.groupBy("link_id", epoch_month("created_utc").alias("month")).agg(F.count(F.lit(1)).alias("n"))
+    posts = submissions.select(F.col("id").alias("link_id"), "subreddit")
+    flags = flagged_links.where(F.col("flagged")).select(F.col("id").alias("link_id"), F.lit(True).alias("_f"))
+    j = per.join(posts, "link_id").join(flags, "link_id", "left")
+    agg = j.groupBy("subreddit", "month").agg(
+        F.sum("n").cast("long").alias("comments"),
+        F.coalesce(F.sum(F.when(F.col("_f"), F.col("n"))), F.lit(0)).cast("long").alias("flagged_comments"))
+    return agg.withColumn("share", F.col("flagged_comments").cast("double") / F.col("comments"))
+
+
 def lookup_submissions_by_id(submissions: DataFrame, keys: DataFrame) -> DataFrame:
     """Stored posts whose id equals a key (column ``id``) exactly."""
     cols = ["db_id", "id", "url", "url_hash", "domain", "title", "created_utc", "subreddit", "score", "num_comments"]
@@ -218,6 +232,12 @@ def orphan_comments_job(spark: SparkSession, folder: str) -> DataFrame:
     return orphan_comments(a.comments, a.submissions)
 
 
+def flagged_comment_activity_job(spark: SparkSession, folder: str) -> DataFrame:
+    from spreadlab.plans.misinfo import flag_listed_domains
+    a = Archive(spark, folder)
+    return flagged_comment_activity(a.comments, a.submissions, flag_listed_domains(a.submissions, a.flagged_domains))
+
+
 def lookup_submissions_by_id_job(spark: SparkSession, folder: str) -> DataFrame:
     a = Archive(spark, folder)
     return lookup_submissions_by_id(a.submissions, a.comments.select(F.col("link_id").alias("id")))
@@ -230,3 +250,126 @@ def lookup_articles_by_url_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_forms_job(spark: SparkSession, folder: str) -> DataFrame:
     return url_forms(Archive(spark, folder).fetched_pages)
+
+
+# --- reference SQL (DuckDB) over the stored tables, used to test the jobs ---------
+
+_HOST = r"'^(?:https?://)?(?:www\.)?((?:[\p{L}\p{N}_-]+\.)+[\p{L}\p{N}_]+)'"
+_PREFIX = r"'^(?:http://)?(?:https://)?(?:www\.)?'"
+_MONTH = "date_trunc('month', DATE '1970-01-01' + CAST(floor({c} / 86400) AS INTEGER))::DATE"
+
+URL_FORMS_SQL = f"""
+SELECT url,
+       rtrim(regexp_replace(nullif(url, ''), {_PREFIX}, ''), '/') AS post_url,
+       trim(replace(regexp_replace(url, {_PREFIX}, ''), '/./', '/'), '/: ') AS article_url,
+       CASE WHEN starts_with(url, 'http') THEN url ELSE 'https://' || url END AS with_scheme,
+       nullif(regexp_extract(url, {_HOST}, 1), '') AS domain,
+       contains(right(url, 6), '.') AS has_extension,
+       split_part(url, '?', 1) AS without_query,
+       md5(trim(replace(regexp_replace(url, {_PREFIX}, ''), '/./', '/'), '/: ')) AS url_hash
+FROM (SELECT DISTINCT url FROM fetched_pages) u
+"""
+
+JOIN_ARTICLE_SUBMISSION_SQL = """
+SELECT a.id AS article_id, s.id AS submission_id, a.url_hash, a.url AS article_url, s.url AS submission_url,
+       a.domain AS article_domain, s.subreddit, s.created_utc
+FROM articles a JOIN submissions s ON a.url_hash = s.url_hash
+"""
+
+JOIN_SUBMISSION_COMMENT_SQL = """
+SELECT s.id AS submission_id, c.id AS comment_id, s.subreddit, c.created_utc AS comment_created,
+       c.score AS comment_score
+FROM comments c JOIN submissions s ON c.link_id = s.id
+"""
+
+JOIN_THREE_WAY_SQL = """
+SELECT s.id AS submission_id, a.id AS article_id, c.id AS comment_id
+FROM articles a JOIN submissions s ON a.url_hash = s.url_hash JOIN comments c ON c.link_id = s.id
+"""
+
+JOIN_COUNTS_SQL = """
+SELECT (SELECT count(*) FROM articles a JOIN submissions s ON a.url_hash = s.url_hash) AS article_submission,
+       (SELECT count(*) FROM comments c JOIN submissions s ON c.link_id = s.id) AS submission_comment,
+       (SELECT count(*) FROM articles a JOIN submissions s ON a.url_hash = s.url_hash
+                                        JOIN comments c ON c.link_id = s.id) AS three_way
+"""
+
+JOIN_ON_TRIMMED_URL_SQL = """
+SELECT a.id AS article_id, s.id AS submission_id, s.url
+FROM articles a JOIN submissions s ON a.url_trimmed = s.url
+"""
+
+DOMAIN_COUNTS_SQL = f"""
+SELECT d AS domain, count(*) AS links
+FROM (SELECT nullif(regexp_extract(url, {_HOST}, 1), '') AS d FROM submissions WHERE NOT is_self) x
+WHERE d IS NOT NULL AND d NOT IN (SELECT host FROM blocked_hosts)
+GROUP BY d
+"""
+
+DOMAIN_SPREAD_SQL = f"""
+WITH p AS (SELECT id, subreddit, score, created_utc, nullif(regexp_extract(url, {_HOST}, 1), '') AS domain
+           FROM submissions WHERE NOT is_self),
+     c AS (SELECT link_id, count(*) AS n FROM comments GROUP BY link_id)
+SELECT domain, count(*) AS posts, count(DISTINCT subreddit) AS subreddits, CAST(sum(score) AS BIGINT) AS score,
+       min(created_utc) AS first_created, max(created_utc) AS last_created,
+       CAST(coalesce(sum(c.n), 0) AS BIGINT) AS comments
+FROM p LEFT JOIN c ON c.link_id = p.id
+WHERE domain IS NOT NULL
+GROUP BY domain
+"""
+
+THREAD_ENGAGEMENT_SQL = """
+WITH j AS (SELECT c.link_id, c.author, c.created_utc, s.created_utc AS post_created
+           FROM comments c JOIN submissions s ON c.link_id = s.id),
+     agg AS (SELECT link_id, count(*) AS comments,
+                    count(DISTINCT CASE WHEN author <> '[deleted]' THEN author END) AS authors,
+                    min(created_utc) AS first_comment, max(created_utc) AS last_comment,
+                    count(*) FILTER (WHERE created_utc > post_created + 2592000) AS late_comments
+             FROM j GROUP BY link_id)
+SELECT s.id, coalesce(agg.comments, 0) AS comments, coalesce(agg.authors, 0) AS authors,
+       agg.first_comment, agg.last_comment, coalesce(agg.late_comments, 0) AS late_comments,
+       s.num_comments AS reported, CAST(s.num_comments AS BIGINT) - coalesce(agg.comments, 0) AS gap
+FROM submissions s LEFT JOIN agg ON agg.link_id = s.id
+"""
+
+SUBREDDIT_MONTHLY_ACTIVITY_SQL = f"""
+WITH p AS (SELECT subreddit, {_MONTH.format(c='created_utc')} AS month, count(*) AS posts,
+                  count(*) FILTER (WHERE NOT is_self) AS links, CAST(sum(score) AS BIGINT) AS post_score
+           FROM submissions GROUP BY 1, 2),
+     c AS (SELECT subreddit, {_MONTH.format(c='created_utc')} AS month, count(*) AS comments,
+                  CAST(sum(score) AS BIGINT) AS comment_score
+           FROM comments GROUP BY 1, 2)
+SELECT coalesce(p.subreddit, c.subreddit) AS subreddit, coalesce(p.month, c.month) AS month,
+       coalesce(p.posts, 0) AS posts, coalesce(p.links, 0) AS links, coalesce(p.post_score, 0) AS post_score,
+       coalesce(c.comments, 0) AS comments, coalesce(c.comment_score, 0) AS comment_score
+FROM p FULL JOIN c ON p.subreddit = c.subreddit AND p.month = c.month
+"""
+
+ORPHAN_COMMENTS_SQL = f"""
+SELECT {_MONTH.format(c='created_utc')} AS month, count(*) AS comments, count(DISTINCT link_id) AS threads
+FROM comments WHERE link_id NOT IN (SELECT id FROM submissions)
+GROUP BY 1
+"""
+
+FLAGGED_COMMENT_ACTIVITY_SQL = f"""
+WITH flagged AS (SELECT id FROM submissions
+                 WHERE NOT is_self
+                   AND nullif(regexp_extract(url, {_HOST}, 1), '') IN (SELECT domain FROM flagged_domains)),
+     j AS (SELECT s.subreddit, {_MONTH.format(c='c.created_utc')} AS month, c.link_id IN (SELECT id FROM flagged) AS f
+           FROM comments c JOIN submissions s ON c.link_id = s.id)
+SELECT subreddit, month, count(*) AS comments, count(*) FILTER (WHERE f) AS flagged_comments,
+       (count(*) FILTER (WHERE f))::DOUBLE / count(*) AS share
+FROM j GROUP BY subreddit, month
+"""
+
+LOOKUP_SUBMISSIONS_BY_ID_SQL = """
+SELECT db_id, id, url, url_hash, domain, title, created_utc, subreddit, score, num_comments
+FROM submissions WHERE id IN (SELECT link_id FROM comments)
+"""
+
+LOOKUP_ARTICLES_BY_URL_SQL = f"""
+SELECT k.url, a.id, a.url_trimmed, a.url_hash
+FROM (SELECT url, trim(replace(regexp_replace(url, {_PREFIX}, ''), '/./', '/'), '/: ') AS t
+      FROM (SELECT DISTINCT url FROM fetched_pages) u) k
+JOIN articles a ON a.url_trimmed = k.t
+"""

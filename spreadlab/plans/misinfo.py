@@ -159,3 +159,53 @@ def extend_labels_job(spark: SparkSession, folder: str) -> DataFrame:
 def misinfo_discovery_job(spark: SparkSession, folder: str) -> DataFrame:
     a = Archive(spark, folder)
     return misinfo_discovery(a.submissions, a.flagged_domains, a.domain_labels, work_dir(spark, "misinfo_discovery"))
+
+
+# --- reference SQL (DuckDB) over the stored tables, used to test the jobs ---------
+
+_HOST = r"'^(?:https?://)?(?:www\.)?((?:[\p{L}\p{N}_-]+\.)+[\p{L}\p{N}_]+)'"
+
+_LINKS = f"""
+links AS (SELECT s.id, s.url, s.subreddit, s.score, d.domain,
+                 d.domain IS NOT NULL AND d.domain IN (SELECT domain FROM flagged_domains) AS flagged
+          FROM submissions s, LATERAL (SELECT nullif(regexp_extract(s.url, {_HOST}, 1), '') AS domain) d
+          WHERE NOT s.is_self)"""
+_TOP = """
+top AS (SELECT CAST(row_number() OVER (ORDER BY misinfo_score DESC, subreddit) AS INTEGER) AS rank,
+               subreddit, misinfo_score
+        FROM (SELECT subreddit, CAST(sum(score) AS BIGINT) AS misinfo_score FROM links WHERE flagged
+              GROUP BY subreddit) x
+        ORDER BY misinfo_score DESC, subreddit LIMIT 100)"""
+_EXTRACT = """
+extract AS (SELECT * FROM links WHERE subreddit IN (SELECT subreddit FROM top))"""
+_RATIO = """
+ratio AS (SELECT subreddit, CAST(coalesce(sum(score) FILTER (WHERE flagged), 0) AS BIGINT) AS misinfo_score,
+                 CAST(sum(score) AS BIGINT) AS total_score,
+                 CASE WHEN sum(score) <> 0 THEN coalesce(sum(score) FILTER (WHERE flagged), 0)::DOUBLE / sum(score)
+                 END AS misinfo_ratio
+          FROM extract GROUP BY subreddit)"""
+_CANDIDATES = """
+cand AS (SELECT domain, score, CAST(row_number() OVER (ORDER BY score DESC, domain) AS INTEGER) AS rank
+         FROM (SELECT coalesce(domain, '') AS domain, CAST(sum(score) AS BIGINT) AS score FROM extract
+               WHERE subreddit IN (SELECT subreddit FROM ratio WHERE misinfo_ratio > 0.3)
+               GROUP BY 1) x)"""
+
+FLAG_LISTED_DOMAINS_SQL = f"WITH {_LINKS} SELECT id, url, subreddit, score, domain, flagged FROM links"
+TOP_SUBREDDITS_SQL = f"WITH {_LINKS}, {_TOP} SELECT rank, subreddit, misinfo_score FROM top"
+LINKS_IN_SUBREDDITS_SQL = f"WITH {_LINKS}, {_TOP}, {_EXTRACT} SELECT id, url, subreddit, score, domain, flagged FROM extract"
+MISINFO_RATIO_SQL = f"WITH {_LINKS}, {_TOP}, {_EXTRACT}, {_RATIO} SELECT * FROM ratio"
+CANDIDATE_DOMAINS_SQL = f"WITH {_LINKS}, {_TOP}, {_EXTRACT}, {_RATIO}, {_CANDIDATES} SELECT domain, score, rank FROM cand"
+EXTEND_LABELS_SQL = f"""WITH {_LINKS}, {_TOP}, {_EXTRACT}, {_RATIO}, {_CANDIDATES}
+SELECT domain, misinfo, false AS is_new FROM domain_labels
+UNION ALL
+SELECT domain, 'unknown' AS misinfo, true AS is_new FROM cand WHERE domain NOT IN (SELECT domain FROM domain_labels)
+"""
+MISINFO_DISCOVERY_SQL = f"""WITH {_LINKS}, {_TOP}, {_EXTRACT}, {_RATIO}, {_CANDIDATES}
+SELECT domain, score, rank FROM cand WHERE domain NOT IN (SELECT domain FROM domain_labels)
+"""
+UNION_EXTRACTS_SQL = """
+SELECT 'store' AS source, url, subreddit, score FROM submissions WHERE NOT is_self
+UNION ALL
+SELECT 'csv' AS source, url, subreddit, coalesce(TRY_CAST(score AS INTEGER), TRY_CAST(TRY_CAST(score AS DOUBLE) AS INTEGER)) AS score
+FROM post_csv_rows WHERE is_self IS DISTINCT FROM 'True'
+"""

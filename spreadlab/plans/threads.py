@@ -143,3 +143,18 @@ def reply_depth_job(spark: SparkSession, folder: str) -> DataFrame:
     from spreadlab.session import shared_root
     shared_root(spark)
     return reply_depth(Archive(spark, folder).comments)
+
+
+# --- reference SQL (DuckDB) over the stored tables, used to test the jobs ---------
+
+TOP_LINK_THREADS_SQL = """
+SELECT row_number() OVER (ORDER BY num_comments DESC, id) AS rank, id, url, num_comments
+FROM submissions WHERE NOT is_self
+ORDER BY num_comments DESC, id LIMIT 10000000
+"""
+TOP_THREADS_SQL = """
+SELECT row_number() OVER (ORDER BY num_comments DESC, id) AS rank, id, url, title, subreddit, created_utc,
+       num_comments, is_self
+FROM submissions ORDER BY num_comments DESC, id LIMIT 500000
+"""
+SLICE_ROWS_SQL = "SELECT db_id, id, url FROM submissions ORDER BY db_id LIMIT 10000 OFFSET 0"
