@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from spreadlab.functions import text
 from spreadlab.functions.dates import date_to_epoch, epoch_day, epoch_month
-from spreadlab.plans.search import DEFAULT_PHRASES, DEFAULT_TERMS, search_any, with_analysed
+from spreadlab.plans.search import DEFAULT_PHRASES, DEFAULT_TERMS, score_articles, search_any, with_analysed
 from spreadlab.session import work_dir
 from spreadlab.sinks.files import materialise, write_csv
 from spreadlab.tables import Archive
@@ -58,17 +58,21 @@ def posts_in_range(submissions: DataFrame, start: str, end: str, include_end_day
 
 def corpus_submissions(articles: DataFrame, submissions: DataFrame, terms: Sequence[str] = DEFAULT_TERMS,
                        start: str = DEFAULT_START, end: str = DEFAULT_END,
-                       include_end_day: bool = False) -> DataFrame:
-    hits = search_any(articles, terms).select("url_hash")
+                       include_end_day: bool = False, scored: DataFrame | None = None) -> DataFrame:
+    """Posts in the date range sharing a url_hash with an article that matches
+    any term.  ``scored`` (from ``score_articles``) avoids a second analysis."""
+    hits = (scored.where(F.col("matched")) if scored is not None else search_any(articles, terms)).select("url_hash")
     posts = posts_in_range(submissions, start, end, include_end_day)
     return posts.join(hits, "url_hash", "left_semi").select(*SUBMISSION_COLUMNS)
 
 
 def corpus_articles(articles: DataFrame, posts: DataFrame,
-                    phrases: Sequence[str] = DEFAULT_PHRASES) -> DataFrame:
+                    phrases: Sequence[str] = DEFAULT_PHRASES, scored: DataFrame | None = None) -> DataFrame:
     """Every article sharing a url_hash with a corpus post (copies included),
     tagged with the phrases its text contains."""
     shared = articles.join(posts.select("url_hash"), "url_hash", "left_semi")
+    if scored is not None:
+        return shared.join(scored.select("id", "tags"), "id").select(*ARTICLE_COLUMNS)
     tagged = with_analysed(shared, "article_text").withColumn("tags", text.tags_for(F.col("_ts"), phrases))
     return tagged.select(*ARTICLE_COLUMNS)
 
@@ -89,13 +93,15 @@ def topic_corpus(articles: DataFrame, submissions: DataFrame, comments: DataFram
 def run_topic_corpus(spark: SparkSession, folder: str, out: str | None = None, **params) -> Corpus:
     arc = Archive(spark, folder)
     out = out or work_dir(spark, "topic_corpus")
-    posts = materialise(corpus_submissions(arc.articles, arc.submissions,
-                                           params.get("terms", DEFAULT_TERMS),
+    terms = params.get("terms", DEFAULT_TERMS)
+    phrases = params.get("phrases", DEFAULT_PHRASES)
+    # one analysis pass over the article text: match flag and tags, a small table
+    scored = materialise(score_articles(arc.articles, terms, phrases), f"{out}/parquet/scored")
+    posts = materialise(corpus_submissions(arc.articles, arc.submissions, terms,
                                            params.get("start", DEFAULT_START), params.get("end", DEFAULT_END),
-                                           params.get("include_end_day", False)),
+                                           params.get("include_end_day", False), scored),
                         f"{out}/parquet/submissions")
-    arts = materialise(corpus_articles(arc.articles, posts, params.get("phrases", DEFAULT_PHRASES)),
-                       f"{out}/parquet/articles")
+    arts = materialise(corpus_articles(arc.articles, posts, phrases, scored), f"{out}/parquet/articles")
     comms = materialise(corpus_comments(arc.comments, posts), f"{out}/parquet/comments")
     write_csv(posts, f"{out}/submissions.csv")
     write_csv(arts, f"{out}/articles.csv")

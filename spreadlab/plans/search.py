@@ -38,10 +38,22 @@ def analysed(articles: DataFrame, column: str = "article_text") -> Column:
     return text.lexemes(column)
 
 
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """Round-robin a DataFrame with fewer partitions than task slots, so a
+    Python step does not run in one task.  Large scans already have enough
+    splits and are left as they are."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def with_analysed(articles: DataFrame, column: str = "article_text", name: str = "_ts") -> DataFrame:
     """Articles with the lexeme map of ``column`` as ``name``, so predicates
     (which use higher-order functions) can refer to it as a plain column."""
-    return articles.withColumn(name, analysed(articles, column))
+    if STORED_MAP.get(column) in articles.columns:
+        return articles.withColumn(name, analysed(articles, column))
+    return spread_for_python(articles).withColumn(name, analysed(articles, column))
 
 
 def with_lexeme_maps(articles: DataFrame) -> DataFrame:
@@ -86,6 +98,16 @@ def tag_articles(articles: DataFrame, phrases: Sequence[str] = DEFAULT_PHRASES)
     return a.select("id", text.tags_for(F.col("_ts"), phrases).alias("tags"))
 
 
+def score_articles(articles: DataFrame, terms: Sequence[str] = DEFAULT_TERMS,
+                   phrases: Sequence[str] = DEFAULT_PHRASES) -> DataFrame:
+    """One analysis pass over article_text giving, per article, whether it
+    matches any topic term and its sub-topic tags."""
+    a = with_analysed(articles.select("id", "url_hash", *[c for c in STORED_MAP.values() if c in articles.columns],
+                                      "article_text"), "article_text")
+    return a.select("id", "url_hash", text.matches_any(F.col("_ts"), terms).alias("matched"),
+                    text.tags_for(F.col("_ts"), phrases).alias("tags"))
+
+
 def tag_cooccurrence(tagged: DataFrame) -> DataFrame:
     """Articles per unordered pair of distinct tags found together.  Pairs come
     from each article's own tag set, which the phrase list bounds."""
