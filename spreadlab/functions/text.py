@@ -53,11 +53,15 @@ def _lexeme_map(tokens) -> dict:
     return out
 
 
-@F.pandas_udf(LEXEME_MAP)
-def _lexemes_from_tokens(tokens: pd.Series) -> pd.Series:
+def _lexeme_maps(tokens: pd.Series) -> pd.Series:
     return pd.Series([_lexeme_map(t) for t in tokens])
 
 
+# Declared non-deterministic only so Catalyst keeps it where it is written: after
+# a repartition that spreads a small input, instead of pushing it into the scan.
+_lexemes_from_tokens = F.pandas_udf(_lexeme_maps, LEXEME_MAP).asNondeterministic()
+
+
 def tokens(col: Column | str) -> Column:
     """Lower-cased tokens of a text column, in order (JVM side)."""
     c = F.col(col) if isinstance(col, str) else col

@@ -101,8 +101,10 @@ def run_topic_corpus(spark: SparkSession, folder: str, out: str | None = None, *
                                            params.get("start", DEFAULT_START), params.get("end", DEFAULT_END),
                                            params.get("include_end_day", False), scored),
                         f"{out}/parquet/submissions")
-    arts = materialise(corpus_articles(arc.articles, posts, phrases, scored), f"{out}/parquet/articles")
-    comms = materialise(corpus_comments(arc.comments, posts), f"{out}/parquet/comments")
+    # the article and comment plans read the written posts and scores; they are
+    # cheap to re-run, so they are written once, as CSV, and returned as plans
+    arts = corpus_articles(arc.articles, posts, phrases, scored)
+    comms = corpus_comments(arc.comments, posts)
     write_csv(posts, f"{out}/submissions.csv")
     write_csv(arts, f"{out}/articles.csv")
     write_csv(comms, f"{out}/comments.csv")
