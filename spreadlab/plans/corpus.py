@@ -178,6 +178,17 @@ def monthly_tag_trend(corpus: Corpus) -> DataFrame:
                  F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("comments")))
 
 
+def daily_tag_score(corpus: Corpus) -> DataFrame:
+    """Posts and total score per UTC day and sub-topic tag of the corpus posts
+    (a post counts once per tag carried by its articles)."""
+    post_tags = (corpus.submissions.select("id", "url_hash", "created_utc", "score")
+                 .join(corpus.articles.where(F.col("tags").isNotNull())
+                       .select("url_hash", F.explode(F.split("tags", ",")).alias("tag")), "url_hash")
+                 .select("id", "created_utc", "score", "tag").dropDuplicates(["id", "tag"]))
+    return (post_tags.groupBy(epoch_day("created_utc").alias("day"), "tag")
+            .agg(F.count(F.lit(1)).alias("posts"), F.sum(F.col("score").cast("long")).alias("score")))
+
+
 # --- jobs over an archive folder -------------------------------------------------
 
 def topic_corpus_submissions_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,3 +249,7 @@ def tag_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_tag_trend_job(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_tag_trend(run_topic_corpus(spark, folder))
+
+
+def daily_tag_score_job(spark: SparkSession, folder: str) -> DataFrame:
+    return daily_tag_score(run_topic_corpus(spark, folder))

@@ -100,6 +100,29 @@ def misinfo_discovery(submissions: DataFrame, flagged_domains: DataFrame, labels
             .join(cands, "domain").select("domain", "score", "rank"))
 
 
+def domain_label_coverage(submissions: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per subreddit, link score by the hand label of the link's domain
+    (exact match; a domain labelled ``true`` anywhere counts as true, else
+    ``false``, else ``unknown``) and the share of score on labelled domains."""
+    rank = F.when(F.col("misinfo") == "true", 3).when(F.col("misinfo") == "false", 2) \
+        .when(F.col("misinfo") == "unknown", 1).otherwise(0)
+    per_domain = labels.groupBy("domain").agg(F.max(rank).alias("_r"))
+    links = submissions.where(~F.col("is_self")).select("subreddit", F.col("score").cast("long").alias("score"),
+                                                         urls.domain("url").alias("domain"))
+    j = links.join(bounded_broadcast(per_domain), "domain", "left")
+    z = F.lit(0).cast("long")
+
+    def part(r: int) -> F.Column:
+        return F.coalesce(F.sum(F.when(F.col("_r") == r, F.col("score"))), z)
+
+    agg = j.groupBy("subreddit").agg(
+        F.sum("score").alias("total_score"), part(3).alias("true_score"), part(2).alias("false_score"),
+        part(1).alias("unknown_score"),
+        F.coalesce(F.sum(F.when(F.col("_r").isNull() | (F.col("_r") == 0), F.col("score"))), z).alias("unlabelled_score"))
+    return agg.withColumn("labelled_share", F.when(
+        F.col("total_score") != 0, (F.col("true_score") + F.col("false_score")).cast("double") / F.col("total_score")))
+
+
 # --- jobs over an archive folder -------------------------------------------------
 
 def _links(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,6 +179,11 @@ def extend_labels_job(spark: SparkSession, folder: str) -> DataFrame:
     return ext
 
 
+def domain_label_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
+    a = Archive(spark, folder)
+    return domain_label_coverage(a.submissions, a.domain_labels)
+
+
 def misinfo_discovery_job(spark: SparkSession, folder: str) -> DataFrame:
     a = Archive(spark, folder)
     return misinfo_discovery(a.submissions, a.flagged_domains, a.domain_labels, work_dir(spark, "misinfo_discovery"))
@@ -209,3 +237,20 @@ UNION ALL
 SELECT 'csv' AS source, url, subreddit, coalesce(TRY_CAST(score AS INTEGER), TRY_CAST(TRY_CAST(score AS DOUBLE) AS INTEGER)) AS score
 FROM post_csv_rows WHERE is_self IS DISTINCT FROM 'True'
 """
+
+DOMAIN_LABEL_COVERAGE_SQL = f"""
+WITH lab AS (SELECT domain, max(CASE misinfo WHEN 'true' THEN 3 WHEN 'false' THEN 2 WHEN 'unknown' THEN 1 ELSE 0 END) AS r
+             FROM domain_labels GROUP BY domain),
+     l AS (SELECT s.subreddit, CAST(s.score AS BIGINT) AS score, lab.r
+           FROM submissions s LEFT JOIN lab ON lab.domain = nullif(regexp_extract(s.url, {_HOST}, 1), '')
+           WHERE NOT s.is_self)
+SELECT subreddit, CAST(sum(score) AS BIGINT) AS total_score,
+       CAST(coalesce(sum(score) FILTER (WHERE r = 3), 0) AS BIGINT) AS true_score,
+       CAST(coalesce(sum(score) FILTER (WHERE r = 2), 0) AS BIGINT) AS false_score,
+       CAST(coalesce(sum(score) FILTER (WHERE r = 1), 0) AS BIGINT) AS unknown_score,
+       CAST(coalesce(sum(score) FILTER (WHERE r IS NULL OR r = 0), 0) AS BIGINT) AS unlabelled_score,
+       CASE WHEN sum(score) <> 0 THEN (coalesce(sum(score) FILTER (WHERE r = 3), 0)
+                                      + coalesce(sum(score) FILTER (WHERE r = 2), 0))::DOUBLE / sum(score) END
+           AS labelled_share
+FROM l GROUP BY subreddit
+"""

@@ -30,11 +30,19 @@ CSV_READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bool = False) -> str:
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bool = False,
+              null_marker: str | None = None) -> str:
     """Write df as CSV with a header.  ``single_file`` coalesces to one part,
-    for exports small by construction (a top list, a ratio table)."""
+    for exports small by construction (a top list, a ratio table).  With
+    ``null_marker`` (for example ``\\N`` for bulk loaders) NULL is written as
+    that marker and newlines inside text as the two characters ``\\n``."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
+    options = dict(CSV_WRITE_OPTIONS)
+    if null_marker is not None:
+        options["nullValue"] = null_marker
+        out = out.select(*[F.replace(F.col(c), F.lit("\n"), F.lit("\\n")).alias(c)
+                           if t == "string" else F.col(c) for c, t in out.dtypes])
+    out.write.mode(mode).options(**options).csv(path)
     return path
 
 
