@@ -53,11 +53,14 @@ def summarize(text: str | None, title: str | None = None, keep: int = MAX_SENTEN
     return " ".join(sents[i] for i in chosen)
 
 
-@F.pandas_udf(StringType())
-def _summaries(texts: pd.Series, titles: pd.Series) -> pd.Series:
+def _summary_batch(texts: pd.Series, titles: pd.Series) -> pd.Series:
     return pd.Series([summarize(t, h) for t, h in zip(texts, titles)])
 
 
+# Declared non-deterministic only so Catalyst keeps it after a spreading repartition.
+_summaries = F.pandas_udf(_summary_batch, StringType()).asNondeterministic()
+
+
 def summary(text: Column | str, title: Column | str) -> Column:
     from spreadlab.session import ship_package
     ship_package()

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadlab.functions import text
+from spreadlab.operators.joins import spread_small
 from spreadlab.session import ship_package
 from spreadlab.tables import Archive
 
@@ -38,22 +39,12 @@ def analysed(articles: DataFrame, column: str = "article_text") -> Column:
     return text.lexemes(column)
 
 
-def spread_for_python(df: DataFrame) -> DataFrame:
-    """Round-robin a DataFrame with fewer partitions than task slots, so a
-    Python step does not run in one task.  Large scans already have enough
-    splits and are left as they are."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def with_analysed(articles: DataFrame, column: str = "article_text", name: str = "_ts") -> DataFrame:
     """Articles with the lexeme map of ``column`` as ``name``, so predicates
     (which use higher-order functions) can refer to it as a plain column."""
     if STORED_MAP.get(column) in articles.columns:
         return articles.withColumn(name, analysed(articles, column))
-    return spread_for_python(articles).withColumn(name, analysed(articles, column))
+    return spread_small(articles).withColumn(name, analysed(articles, column))
 
 
 def with_lexeme_maps(articles: DataFrame) -> DataFrame:
