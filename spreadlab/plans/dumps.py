@@ -53,7 +53,7 @@ def reshard(lines: DataFrame, max_bytes: int = DEFAULT_MAX_BYTES) -> DataFrame:
     spread over partitions.  (Straight from the archive reader, where a task
     already holds one whole file in order, the shuffle can be skipped.)"""
     ship_package(lines.sparkSession)
-    kept = lines.where(~F.regexp_like(F.col("line"), F.lit(r"^\s*$")))
+    kept = lines.where(~F.regexp_like(F.col("line"), F.lit(r"(?U)^\s*$")))
     ordered = kept.repartition("file").sortWithinPartitions("file", "line_no")
     return ordered.select("file", "line_no", "line").mapInPandas(_greedy_shards(max_bytes), SHARD_SCHEMA)
 
