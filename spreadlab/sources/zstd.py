@@ -98,9 +98,12 @@ def read_zstd_lines(paths: DataFrame, root: str | None = None, max_window: int =
     from spreadlab.session import ship_package
     spark = paths.sparkSession
     ship_package(spark)
-    files = paths.select("path").distinct()
-    n = max(1, files.count())
-    one_per_task = files.repartition(n, F.col("path"))
+    # The file list is listing metadata (one row per file).  Each path gets a
+    # partition of its own, so every file is decoded by a separate task.
+    names = sorted(r["path"] for r in paths.select("path").distinct().collect())
+    if not names:
+        return spark.createDataFrame([], DUMP_LINE_SCHEMA)
+    one_per_task = spark.sparkContext.parallelize([(p,) for p in names], len(names)).toDF("path string")
     return one_per_task.mapInPandas(_decode_batches(root, max_window), DUMP_LINE_SCHEMA)
 
 

@@ -93,3 +93,28 @@ def test_date_window_excludes_most_of_end_day():
     lo, hi = corpus.date_window("2022-12-30", "2022-12-31")
     assert hi == 1672444800 and lo == 1672358400
     assert corpus.date_window("2022-12-30", "2022-12-31", include_end_day=True)[1] == 1672444800 + 86399
+
+
+def test_monthly_and_daily_tag_trend_match_model(spark, result, model):
+    posts, carts, ccomms = model
+    tags = {}
+    for r in carts.itertuples():
+        if r.tags:
+            tags.setdefault(r.url_hash, set()).update(r.tags.split(","))
+    per_thread = ccomms.groupby("link_id").size().to_dict()
+    monthly, daily = {}, {}
+    for p in posts.itertuples():
+        day = dt.date(1970, 1, 1) + dt.timedelta(days=p.created_utc // 86400)
+        month = day.replace(day=1)
+        for t in tags.get(p.url_hash, ()):
+            m = monthly.setdefault((month, t), [0, 0, 0])
+            m[0] += 1
+            m[1] += int(p.score)
+            m[2] += per_thread.get(p.id, 0)
+            d = daily.setdefault((day, t), [0, 0])
+            d[0] += 1
+            d[1] += int(p.score)
+    got = {(r.month, r.tag): [r.posts, r.score, r.comments] for r in corpus.monthly_tag_trend(result).collect()}
+    assert got == monthly
+    got = {(r.day, r.tag): [r.posts, r.score] for r in corpus.daily_tag_score(result).collect()}
+    assert got == daily

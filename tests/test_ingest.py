@@ -151,3 +151,36 @@ def test_csv_cleaning(spark):
     r = cleaning.clean_csv_submissions(df).collect()[0]
     assert r.url == "HTTP://A.com/x/" and r.created_utc is None and r.reject == "null_created_utc"
     assert r.score == 0 and r.pinned is True and r.stickied is False and r.gildings is None
+
+
+def test_ingest_comments_model(spark, small):
+    out = work_dir(spark, "test_ingest_comments")
+    store = ingest.comment_store(spark, [table_path(small, "comments")], f"{out}/appends")
+    lines = spark.read.parquet(f"{small}/dump_lines.parquet")
+    got = {r.id: (r.link_id, r.body) for r in ingest.ingest_comments(lines, store, f"{out}/one").collect()}
+    stored = {r.id for r in spark.read.parquet(f"{small}/comments.parquet").select("id").collect()}
+    want = {}
+    rows = lines.where(F.col("file").contains("/RC_")).orderBy("file", "line_no").collect()
+    required = ["id", "link_id", "body", "permalink", "created_utc", "subreddit_id", "subreddit", "author"]
+    for r in rows:
+        try:
+            o = json.loads(r.line)
+        except ValueError:
+            continue
+        if not isinstance(o, dict):
+            continue
+        link, sub = o.get("link_id"), o.get("subreddit_id")
+        if (link is not None and not str(link).startswith("t3_")) or (sub is not None and not str(sub).startswith("t5_")):
+            continue
+        if not isinstance(o.get("author"), str):
+            o["author"] = None
+        if o.get("created_utc") in (0, "0", 0.0):
+            o["created_utc"] = None
+        if any(o.get(k) is None for k in required):
+            continue
+        cid = str(o["id"]).replace("\x00", "")
+        if cid in stored or cid in want:
+            continue
+        want[cid] = (str(link)[3:].replace("\x00", ""), str(o["body"]).replace("\x00", ""))
+    assert got == want
+    assert ingest.ingest_comments(lines, store, f"{out}/two").count() == 0
