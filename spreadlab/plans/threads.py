@@ -51,15 +51,19 @@ def block_sample(comments: DataFrame, fraction: float = 0.01, seed: int = 123) -
         F.col("_metadata.file_block_start").alias("block_start"))
 
 
-def approx_distinct_commenters(comments: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_commenters(comments: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct authors per subreddit; sketches merge
-    map-side, so a huge subreddit costs one sketch per task."""
+    map-side, so a huge subreddit costs one sketch per task.  A relative
+    standard deviation of 2 percent puts 95 percent of estimates within 4
+    percent, with a sketch of a few kilobytes per community."""
     kept = comments.where(F.col("author") != "[deleted]")
     return kept.groupBy("subreddit").agg(F.approx_count_distinct("author", rsd).alias("commenters"),
                                          F.count(F.lit(1)).alias("comments"))
 
 
-def approx_score_quantiles(comments: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_score_quantiles(comments: DataFrame, accuracy: int = 1_000) -> DataFrame:
+    """Median and 90th percentile of comment score per subreddit from mergeable
+    quantile summaries; rank error at most count / accuracy."""
     agg = comments.groupBy("subreddit").agg(
         F.count(F.lit(1)).alias("comments"),
         F.percentile_approx("score", [0.5, 0.9], accuracy).alias("q"))

@@ -46,10 +46,14 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bo
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema, path_contains: str | None = None) -> DataFrame:
     """Read CSV written by ``write_csv`` (or any RFC 4180 CSV with a header)
-    with a declared schema; quoted multi-line fields stay whole."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    with a declared schema; quoted multi-line fields stay whole.  With
+    ``path_contains``, only files whose path holds that text are read."""
+    reader = spark.read.schema(schema).options(**CSV_READ_OPTIONS)
+    if path_contains:
+        reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", f"*{path_contains}*")
+    return reader.csv(path)
 
 
 def write_lines(df: DataFrame, column: str, path: str, order: list | None = None) -> str:

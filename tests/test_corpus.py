@@ -27,8 +27,14 @@ def _phrase(lex, phrase):
     return any(all((s + p - p0) in pos.get(w, ()) for p, w in want[1:]) for s in pos.get(w0, ()))
 
 
+@pytest.fixture(scope="module", params=["small", "odd"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def model(small):
+def model(folder):
+    small = folder
     arts = pd.read_parquet(f"{small}/articles.parquet")
     subs = pd.read_parquet(f"{small}/submissions.parquet")
     comms = pd.read_parquet(f"{small}/comments.parquet")
@@ -44,8 +50,8 @@ def model(small):
 
 
 @pytest.fixture(scope="module")
-def result(spark, small):
-    return corpus.run_topic_corpus(spark, small)
+def result(spark, folder):
+    return corpus.run_topic_corpus(spark, folder)
 
 
 def test_corpus_posts(result, model):

@@ -89,7 +89,9 @@ def _model_inserted(folder, pattern):
     return lines[lines.file.str.contains(pattern)]
 
 
-def test_ingest_submissions_model_and_rerun(spark, small):
+@pytest.mark.parametrize("scale", ["small", "odd"])
+def test_ingest_submissions_model_and_rerun(spark, request, scale):
+    small = request.getfixturevalue(scale)
     out = work_dir(spark, "test_ingest")
     store = ingest.submission_store(spark, [table_path(small, "submissions")], f"{out}/appends")
     lines = spark.read.parquet(f"{small}/dump_lines.parquet")
@@ -153,7 +155,9 @@ def test_csv_cleaning(spark):
     assert r.score == 0 and r.pinned is True and r.stickied is False and r.gildings is None
 
 
-def test_ingest_comments_model(spark, small):
+@pytest.mark.parametrize("scale", ["small", "odd"])
+def test_ingest_comments_model(spark, request, scale):
+    small = request.getfixturevalue(scale)
     out = work_dir(spark, "test_ingest_comments")
     store = ingest.comment_store(spark, [table_path(small, "comments")], f"{out}/appends")
     lines = spark.read.parquet(f"{small}/dump_lines.parquet")
