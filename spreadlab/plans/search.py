@@ -56,11 +56,23 @@ def with_lexeme_maps(articles: DataFrame) -> DataFrame:
 def analyze_text(articles: DataFrame) -> DataFrame:
     """One row per article and field (title, text, summary) with its lexeme map."""
     ship_package(articles.sparkSession)
-    maps = articles.select("id", *[analysed(articles, c).alias(f) for f, c in FIELDS.items()])
+    if all(ts in articles.columns for ts in STORED_MAP.values()):
+        src = articles
+    else:
+        src = spread_small(articles)
+    maps = src.select("id", *[analysed(articles, c).alias(f) for f, c in FIELDS.items()])
     return maps.select("id", F.expr("stack(3, 'title', title, 'text', text, 'summary', summary) "
                                     "as (field, lexemes)"))
 
 
+def index_articles(articles: DataFrame, folder: str) -> DataFrame:
+    """Write a new version of the article table with its three lexeme maps, so
+    later searches read the maps instead of analysing the text again."""
+    from spreadlab.sinks.files import materialise
+    indexed = with_lexeme_maps(spread_small(articles.drop(*[c for c in STORED_MAP.values() if c in articles.columns])))
+    return materialise(indexed, f"{folder}/articles.parquet")
+
+
 def search_any(articles: DataFrame, terms: Sequence[str] = DEFAULT_TERMS,
                column: str = "article_text") -> DataFrame:
     """Articles whose column matches any term (one word: its lexeme; several
@@ -123,7 +135,9 @@ def topic_share_by_domain(articles: DataFrame, terms: Sequence[str] = DEFAULT_TE
 # --- jobs over an archive folder -------------------------------------------------
 
 def analyze_text_job(spark: SparkSession, folder: str) -> DataFrame:
-    return analyze_text(Archive(spark, folder).articles)
+    from spreadlab.session import work_dir
+    indexed = index_articles(Archive(spark, folder).articles, work_dir(spark, "analyze_text"))
+    return analyze_text(indexed)
 
 
 def search_any_job(spark: SparkSession, folder: str) -> DataFrame:

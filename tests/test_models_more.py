@@ -138,3 +138,13 @@ def test_block_sample_takes_whole_blocks(spark, small):
     blocks = {(r.file, r.block_start) for r in part}
     sizes = {(r.file, r.block_start): r["count"] for r in full.groupBy("file", "block_start").count().collect()}
     assert len(part) == sum(sizes[b] for b in blocks)
+
+
+def test_indexed_articles_answer_like_text(spark, arts):
+    indexed = search.index_articles(arts, work_dir(spark, "test_index"))
+    assert {"title_ts", "text_ts", "summary_ts"} <= set(indexed.columns)
+    assert sorted(r.id for r in search.search_any(indexed).collect()) == \
+        sorted(r.id for r in search.search_any(arts).collect())
+    a = {(r.id, r.field): dict(r.lexemes) for r in search.analyze_text(indexed).collect()}
+    b = {(r.id, r.field): dict(r.lexemes) for r in search.analyze_text(arts).collect()}
+    assert a == b
