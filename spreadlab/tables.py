@@ -25,8 +25,19 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Declared schemas for raw inputs, so a file with other types fails the read
+# instead of loading silently.
+DECLARED = {
+    "dump_lines": "file string, line_no bigint, line string",
+    "fetched_pages": "url string, fetched_at timestamp_ntz, html string",
+}
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+    reader = spark.read
+    if name in DECLARED:
+        reader = reader.schema(DECLARED[name])
+    return reader.parquet(table_path(folder, name))
 
 
 class Archive:
