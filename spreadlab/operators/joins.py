@@ -23,11 +23,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
-def broadcast_bounded_by_construction(df: DataFrame) -> DataFrame:
-    """Broadcast a side whose size is bounded by a parameter (a top-n result)."""
-    return F.broadcast(df)
-
-
 def spread_small(df: DataFrame) -> DataFrame:
     """Round-robin a DataFrame that has fewer partitions than task slots, so
     heavy per-row work (JSON parsing, Python steps) does not run in one task.
