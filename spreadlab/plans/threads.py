@@ -79,8 +79,9 @@ def reply_depth(comments: DataFrame, max_rounds: int = 64) -> DataFrame:
     their pointer target: a resolved target adds its depth, an unresolved one
     passes on its own pointer and distance (doubling the span).  Chains of
     length L resolve in about log2(L) rounds; comments still unresolved when a
-    round changes nothing sit on or above a loop and get NULL.  Each round's
-    state is checkpointed to the shared folder."""
+    round changes nothing sit on or above a loop and get NULL.  Resolved rows
+    are checkpointed once, when they resolve; each round rewrites only the
+    rows still open."""
     base = comments.select("id", "link_id", "parent_id")
     top = F.col("parent_id") == F.concat(F.lit("t3_"), F.col("link_id"))
     reply = F.col("parent_id").startswith("t1_")
@@ -88,25 +89,33 @@ def reply_depth(comments: DataFrame, max_rounds: int = 64) -> DataFrame:
         "id",
         F.when(top, F.lit("done")).when(reply, F.lit("open")).otherwise(F.lit("null")).alias("st"),
         F.when(reply & ~top, F.substring("parent_id", 4, 1 << 30)).alias("ptr"),
-        F.lit(1).alias("acc"))
-    state = state.checkpoint()
+        F.lit(1).alias("acc")).checkpoint()
+    finals = [state.where(F.col("st") != "open")]
+    opened = state.where(F.col("st") == "open").checkpoint()
     previous_open = None
     for _ in range(max_rounds):
-        open_n = state.where(F.col("st") == "open").count()
+        open_n = opened.count()
         if open_n == 0 or open_n == previous_open:
             break
         previous_open = open_n
-        tgt = state.select(F.col("id").alias("ptr"), F.col("st").alias("t_st"), F.col("ptr").alias("t_ptr"),
-                           F.col("acc").alias("t_acc"))
-        opened = state.where(F.col("st") == "open").join(tgt, "ptr", "left")
-        stepped = opened.select(
+        current = opened
+        for part in finals:
+            current = current.unionByName(part)
+        tgt = current.select(F.col("id").alias("ptr"), F.col("st").alias("t_st"), F.col("ptr").alias("t_ptr"),
+                             F.col("acc").alias("t_acc"))
+        stepped = opened.join(tgt, "ptr", "left").select(
             "id",
             F.when(F.col("t_st").isNull() | (F.col("t_st") == "null"), F.lit("null"))
             .otherwise(F.col("t_st")).alias("st"),
             F.when(F.col("t_st") == "open", F.col("t_ptr")).alias("ptr"),
-            (F.col("acc") + F.coalesce(F.col("t_acc"), F.lit(0))).alias("acc"))
-        state = state.where(F.col("st") != "open").unionByName(stepped).checkpoint()
-    depth = state.select("id", F.when(F.col("st") == "done", F.col("acc")).cast("int").alias("depth"))
+            (F.col("acc") + F.coalesce(F.col("t_acc"), F.lit(0))).alias("acc")).checkpoint()
+        finals.append(stepped.where(F.col("st") != "open"))
+        opened = stepped.where(F.col("st") == "open")
+    resolved = finals[0]
+    for part in finals[1:]:
+        resolved = resolved.unionByName(part)
+    resolved = resolved.unionByName(opened.withColumn("st", F.lit("null")))
+    depth = resolved.select("id", F.when(F.col("st") == "done", F.col("acc")).cast("int").alias("depth"))
     return base.select("id", "link_id").join(depth, "id", "left")
 
 
