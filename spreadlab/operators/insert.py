@@ -49,11 +49,13 @@ def insert_two_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str] = ("
     for _ in range(max_rounds):
         m1 = cand.groupBy(k1).agg(F.min(order).alias("_m1"))
         m2 = cand.groupBy(k2).agg(F.min(order).alias("_m2"))
-        marked = cand.join(m1, k1).join(m2, k2)
-        won = marked.where((F.col(order) == F.col("_m1")) & (F.col(order) == F.col("_m2"))).select(*cols)
-        won = won.checkpoint()
+        marked = (cand.join(m1, k1).join(m2, k2)
+                  .withColumn("_won", (F.col(order) == F.col("_m1")) & (F.col(order) == F.col("_m2")))
+                  .drop("_m1", "_m2").checkpoint())
+        won = marked.where(F.col("_won")).select(*cols)
         accepted.append(won)
-        rest = (cand.join(won.select(k1), k1, "left_anti").join(won.select(k2), k2, "left_anti")).checkpoint()
+        rest = (marked.where(~F.col("_won")).select(*cols)
+                .join(won.select(k1), k1, "left_anti").join(won.select(k2), k2, "left_anti")).checkpoint()
         if rest.isEmpty():
             break
         cand = rest
