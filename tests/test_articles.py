@@ -49,6 +49,7 @@ def test_summary_laws():
 
 
 def test_backfill_short_page_threshold(spark):
+    # Made-up fetched pages: a short error page, a usable page and its copy, a URL without a host.
     t = dt.datetime(2021, 1, 1)
     pages = spark.createDataFrame([
         ("https://a.example/short", t, "x" * 200),

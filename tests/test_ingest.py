@@ -19,6 +19,7 @@ def _lines(spark, records, file="dumps/submissions/RS_2021-01.zst"):
     return spark.createDataFrame(rows, "file string, line_no bigint, line string")
 
 
+# An invented post record, made up for the test.
 BASE_POST = {"id": "p1", "url": "https://www.a.com/x/", "domain": "a.com", "title": "t", "created_utc": 1600000000,
              "subreddit_id": "t5_x", "subreddit": "s", "author": "u", "score": 3}
 
@@ -34,6 +35,7 @@ def test_submission_defaults(spark):
 
 
 def test_submission_reasons(spark):
+    # Blank, truncated and non-object lines, made up for the test.
     recs = ["", "  ", "{bad", "[1, 2]", dict(BASE_POST, url=""), dict(BASE_POST, author=5),
             dict(BASE_POST, created_utc=0), dict(BASE_POST, domain=None)]
     got = [r.reason for r in ingest.clean_submission_lines(_lines(spark, recs)).orderBy("line_no").collect()]
@@ -42,6 +44,7 @@ def test_submission_reasons(spark):
 
 
 def test_comment_prefixes(spark):
+    # An invented comment record, made up for the test.
     base = {"id": "c1", "link_id": "t3_ab", "parent_id": "t1_cd", "body": "b", "permalink": "/r/s/comments/ab/x/c1/",
             "created_utc": 1600000000, "subreddit_id": "t5_s", "subreddit": "s", "author": "u"}
     recs = [base, dict(base, link_id="ab"), dict(base, link_id=None)]

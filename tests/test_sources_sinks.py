@@ -30,6 +30,7 @@ def test_line_lists_and_ndjson(spark):
     df = spark.createDataFrame([("x.com",), ("y.org",)], "d string")
     write_lines(df, "d", f"{out}/list.txt", order=["d"])
     assert sorted(r.value for r in read_lines(spark, f"{out}/list.txt").collect()) == ["x.com", "y.org"]
+    # A deliberately broken line among made-up records.
     recs = spark.createDataFrame([('{"a": 1}',), ("",), ("{bad",), ('{"a": 2}',)], "value string")
     recs.coalesce(1).write.text(f"{out}/nd")
     lines = read_ndjson_files(spark, f"{out}/nd").orderBy("line_no").collect()
