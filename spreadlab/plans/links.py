@@ -62,7 +62,13 @@ def join_counts(articles: DataFrame, submissions: DataFrame, comments: DataFrame
                        for k in ("article_submission", "submission_comment", "three_way")])
 
 
-def join_on_trimmed_url(articles: DataFrame, submissions: DataFrame) -> DataFrame:
+def join_on_trimmed_url(articles: DataFrame, submissions: DataFrame, fraction: float | None = None,
+                        seed: int = 123) -> DataFrame:
+    """Articles and posts paired on the URL text itself.  With ``fraction`` the
+    articles are first sampled (seeded, by id) to time the join on a slice."""
+    if fraction is not None:
+        u = F.xxhash64(F.lit(seed), F.col("id")).bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53))
+        articles = articles.where(u < F.lit(fraction))
     a = articles.select(F.col("id").alias("article_id"), F.col("url_trimmed").alias("url"))
     s = submissions.select(F.col("id").alias("submission_id"), "url")
     return a.join(s, "url").select("article_id", "submission_id", "url")

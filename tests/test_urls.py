@@ -56,3 +56,10 @@ def test_thread_id_anchored_after_subreddit(spark):
     df = spark.createDataFrame([("/r/xcomments/comments/ab1/t/c1/",), ("/r/x/comments/",), ("nope",)], "p string")
     got = [r[0] for r in df.select(urls.permalink_thread_id(F.col("p"))).collect()]
     assert got == ["ab1", None, None]
+
+
+def test_minimal_url_and_prefix(spark):
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame([("https://www.a.com/x/", "t3_ab"), ("no host", "ab")], "u string, i string")
+    got = [(r[0], r[1]) for r in df.select(urls.minimal_url("u"), urls.strip_id_prefix(F.col("i"), "t3_")).collect()]
+    assert got == [("a.com/x/", "ab"), (None, None)]
