@@ -191,3 +191,49 @@ def test_ingest_comments_model(spark, request, scale):
         want[cid] = (str(link)[3:].replace("\x00", ""), str(o["body"]).replace("\x00", ""))
     assert got == want
     assert ingest.ingest_comments(lines, store, f"{out}/two").count() == 0
+
+
+def _records(lines_pd, pattern):
+    for r in lines_pd[lines_pd.file.str.contains(pattern)].itertuples():
+        try:
+            o = json.loads(r.line)
+        except ValueError:
+            continue
+        if isinstance(o, dict):
+            yield r.file, o
+
+
+def test_late_archived_and_audit_match_python(spark, small):
+    import datetime as dt
+    import re
+
+    import pandas as pd
+    lines = spark.read.parquet(f"{small}/dump_lines.parquet")
+    lp = pd.read_parquet(f"{small}/dump_lines.parquet")
+    late, status = {}, {}
+    for f, o in _records(lp, "/RC_"):
+        c = o.get("created_utc")
+        try:
+            c = int(float(c)) if c is not None and float(c) == int(float(c)) else None
+        except (TypeError, ValueError):
+            c = None
+        m = re.search(r"(\d{4}-\d{2})", f)
+        if c and c > 0 and m:
+            fm = dt.date(int(m.group(1)[:4]), int(m.group(1)[5:]), 1)
+            wm = (dt.date(1970, 1, 1) + dt.timedelta(days=c // 86400)).replace(day=1)
+            if wm < fm:
+                lag = (int(dt.datetime(fm.year, fm.month, 1, tzinfo=dt.timezone.utc).timestamp()) - c) // 86400
+                n, mx = late.get(f, (0, None))
+                late[f] = (n + 1, lag if mx is None else max(mx, lag))
+        link = o.get("link_id")
+        link = None if link in (None, "") else (link if isinstance(link, str) else json.dumps(link))
+        perma = o.get("permalink")
+        perma = None if perma in (None, "") else str(perma)
+        tm = re.match(r"^/r/[^/]+/comments/([^/]+)", perma or "")
+        s = ("no_link_id" if link is None else "no_permalink" if tm is None
+             else "match" if tm.group(1) == link[3:] else "mismatch")
+        status[s] = status.get(s, 0) + 1
+    got = {r.file: (r.late_lines, r.max_lag_days) for r in ingest.late_archived_comments(lines).collect()}
+    assert got == late
+    counts, _ = ingest.audit_link_ids(lines)
+    assert {r.status: r.comments for r in counts.collect()} == status
