@@ -54,14 +54,16 @@ class DumpLoader:
         work = f"{self.folder}/epoch={epoch_id}"
         stored = self.store.read(exclude_batches=keys)
         if self.kind == "submissions":
-            cleaned = materialise(ingest.clean_submission_lines(lines), f"{work}/cleaned")
+            cleaned = materialise(ingest.keep_line_for_quarantine(ingest.clean_submission_lines(lines)),
+                                  f"{work}/cleaned")
             ingest.write_quarantine(cleaned, f"{work}/quarantine")
             new = ingest.select_new_submissions(cleaned.where(F.col("reason").isNull()), stored)
             start = int(stored.agg(F.max("db_id")).first()[0] or 0) + 1
             ranked = ingest.global_rank(new, ["_seq"], "_pos")
             rows = ranked.withColumn("db_id", (F.col("_pos") + F.lit(start - 1)).cast("long"))
         else:
-            cleaned = materialise(ingest.clean_comment_lines(lines), f"{work}/cleaned")
+            cleaned = materialise(ingest.keep_line_for_quarantine(ingest.clean_comment_lines(lines)),
+                                  f"{work}/cleaned")
             ingest.write_quarantine(cleaned, f"{work}/quarantine")
             rows = ingest.select_new_comments(cleaned.where(F.col("reason").isNull()), stored)
         key_col = F.regexp_replace(F.col("file"), r"[^A-Za-z0-9._-]+", "_")
