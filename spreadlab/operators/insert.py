@@ -35,16 +35,15 @@ def insert_one_key(rows: DataFrame, stored_keys: DataFrame, key: str, order: str
 
 def insert_two_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str] = ("id", "url_hash"),
                     order: str = "_seq", max_rounds: int = 10_000) -> DataFrame:
-    """Rows to insert when a row must be new on both keys."""
+    """Rows to insert when a row must be new on both keys.  The rounds work on
+    the narrow (order, key, key) projection; full rows are joined back once."""
     k1, k2 = keys
     shared_root(rows.sparkSession)
-    cols = rows.columns
-    cand = (rows.join(stored.select(k1), k1, "left_anti")
-            .join(stored.select(k2), k2, "left_anti"))
+    fresh = (rows.select(order, k1, k2)
+             .join(stored.select(k1), k1, "left_anti")
+             .join(stored.select(k2), k2, "left_anti"))
     # An exact repeat of (k1, k2) can never be inserted after its first copy.
-    others = [c for c in cols if c not in (k1, k2)]
-    cand = (cand.groupBy(k1, k2).agg(F.min_by(F.struct(*others), F.col(order)).alias("_r"))
-            .select(k1, k2, "_r.*").select(*cols)).checkpoint()
+    cand = fresh.groupBy(k1, k2).agg(F.min(order).alias(order)).checkpoint()
     accepted: list[DataFrame] = []
     for _ in range(max_rounds):
         m1 = cand.groupBy(k1).agg(F.min(order).alias("_m1"))
@@ -52,14 +51,14 @@ def insert_two_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str] = ("
         marked = (cand.join(m1, k1).join(m2, k2)
                   .withColumn("_won", (F.col(order) == F.col("_m1")) & (F.col(order) == F.col("_m2")))
                   .drop("_m1", "_m2").checkpoint())
-        won = marked.where(F.col("_won")).select(*cols)
+        won = marked.where(F.col("_won")).select(order, k1, k2)
         accepted.append(won)
-        rest = (marked.where(~F.col("_won")).select(*cols)
+        rest = (marked.where(~F.col("_won")).select(order, k1, k2)
                 .join(won.select(k1), k1, "left_anti").join(won.select(k2), k2, "left_anti")).checkpoint()
         if rest.isEmpty():
             break
         cand = rest
-    out = accepted[0]
+    chosen = accepted[0]
     for part in accepted[1:]:
-        out = out.unionByName(part)
-    return out
+        chosen = chosen.unionByName(part)
+    return rows.join(chosen.select(order), order, "left_semi")
