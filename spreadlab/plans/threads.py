@@ -119,6 +119,19 @@ def reply_depth(comments: DataFrame, max_rounds: int = 64) -> DataFrame:
     return base.select("id", "link_id").join(depth, "id", "left")
 
 
+def flagged_thread_depth(depths: DataFrame, flagged_links: DataFrame) -> DataFrame:
+    """How deep discussion goes under link posts, flagged or not: per flag and
+    reply depth, the comments at that depth and the threads reaching it.
+    Comments whose depth is unknown (broken or looping parent chains) are left
+    out.  Depths are pre-aggregated per thread before meeting the link posts."""
+    per = (depths.where(F.col("depth").isNotNull())
+           .groupBy("link_id", "depth").agg(F.count(F.lit(1)).alias("n")))
+    flags = flagged_links.select(F.col("id").alias("link_id"), "flagged")
+    j = per.join(flags, "link_id")
+    return j.groupBy("flagged", "depth").agg(F.sum("n").cast("long").alias("comments"),
+                                            F.count(F.lit(1)).alias("threads"))
+
+
 # --- jobs over an archive folder -------------------------------------------------
 
 def top_link_threads_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,3 +184,11 @@ SELECT row_number() OVER (ORDER BY num_comments DESC, id) AS rank, id, url, titl
 FROM submissions ORDER BY num_comments DESC, id LIMIT 500000
 """
 SLICE_ROWS_SQL = "SELECT db_id, id, url FROM submissions ORDER BY db_id LIMIT 10000 OFFSET 0"
+
+
+def flagged_thread_depth_job(spark: SparkSession, folder: str) -> DataFrame:
+    from spreadlab.plans.misinfo import flag_listed_domains
+    from spreadlab.session import shared_root
+    shared_root(spark)
+    a = Archive(spark, folder)
+    return flagged_thread_depth(reply_depth(a.comments), flag_listed_domains(a.submissions, a.flagged_domains))

@@ -111,3 +111,20 @@ def test_reply_depth_on_store(spark, small):
     rows = [(r.id, r.link_id, r.parent_id) for r in comments.select("id", "link_id", "parent_id").collect()]
     got = {r.id: r.depth for r in threads.reply_depth(comments).collect()}
     assert got == _depth_model(rows)
+
+
+def test_flagged_thread_depth_adds_up(spark, small):
+    from spreadlab.plans.misinfo import flag_listed_domains
+    comments = spark.read.parquet(f"{small}/comments.parquet")
+    subs = spark.read.parquet(f"{small}/submissions.parquet")
+    links = flag_listed_domains(subs, spark.read.parquet(f"{small}/flagged_domains.parquet"))
+    depths = threads.reply_depth(comments)
+    out = threads.flagged_thread_depth(depths, links).collect()
+    want = (depths.where("depth is not null").join(links.select(F.col("id").alias("link_id")), "link_id").count())
+    assert sum(r.comments for r in out) == want
+    assert all(r.threads <= r.comments for r in out)
+    by_flag = {}
+    for r in out:
+        by_flag.setdefault(r.flagged, {})[r.depth] = r.threads
+    for d in by_flag.values():
+        assert all(d.get(k, 0) >= d.get(k + 1, 0) for k in d)
