@@ -237,3 +237,54 @@ def test_late_archived_and_audit_match_python(spark, small):
     assert got == late
     counts, _ = ingest.audit_link_ids(lines)
     assert {r.status: r.comments for r in counts.collect()} == status
+
+
+def _post_form(u):
+    import re
+    if u is None or u == "":
+        return None
+    return re.sub(r"^(?:http://)?(?:https://)?(?:www\.)?", "", u).rstrip("/")
+
+
+def _epoch(v):
+    try:
+        f = float(v)
+    except (TypeError, ValueError):
+        return None
+    return None if f == 0 else int(f)
+
+
+@pytest.mark.parametrize("scale", ["small", "odd"])
+def test_repost_spread_matches_python(spark, request, scale):
+    import hashlib
+
+    import pandas as pd
+    folder = request.getfixturevalue(scale)
+    lp = pd.read_parquet(f"{folder}/dump_lines.parquet").sort_values(["file", "line_no"])
+    firsts = {}
+    for f, o in _records(lp, "/RS_"):
+        def s(k):
+            v = o.get(k)
+            return None if v is None else (v if isinstance(v, str) else json.dumps(v)).replace("\x00", "")
+        url = _post_form(o.get("url") if isinstance(o.get("url"), str) else s("url"))
+        url = None if url is None else url.replace("\x00", "")
+        author = o.get("author").replace("\x00", "") if isinstance(o.get("author"), str) else None
+        row = {"id": s("id"), "url": url, "domain": s("domain"), "title": s("title"),
+               "created_utc": _epoch(o.get("created_utc")), "subreddit_id": s("subreddit_id"),
+               "subreddit": s("subreddit"), "author": author, "score": int(_epoch(o.get("score")) or 0)}
+        if not row["url"] or any(row[k] is None for k in ("id", "domain", "title", "created_utc", "subreddit_id",
+                                                          "subreddit", "author")):
+            continue
+        firsts.setdefault(row["id"], row)
+    groups = {}
+    for r in firsts.values():
+        groups.setdefault(r["url"], []).append(r)
+    want = {}
+    for url, rs in groups.items():
+        if len(rs) >= 2:
+            want[url] = (hashlib.md5(url.encode()).hexdigest(), len(rs), len({r["subreddit"] for r in rs}),
+                         min(r["created_utc"] for r in rs), max(r["created_utc"] for r in rs), rs[0]["id"],
+                         sum(r["score"] for r in rs))
+    got = {r.url: (r.url_hash, r.posts, r.subreddits, r.first_created, r.last_created, r.first_id, r.total_score)
+           for r in ingest.repost_spread(spark.read.parquet(f"{folder}/dump_lines.parquet")).collect()}
+    assert got == want
