@@ -288,3 +288,72 @@ def test_repost_spread_matches_python(spark, request, scale):
     got = {r.url: (r.url_hash, r.posts, r.subreddits, r.first_created, r.last_created, r.first_id, r.total_score)
            for r in ingest.repost_spread(spark.read.parquet(f"{folder}/dump_lines.parquet")).collect()}
     assert got == want
+
+
+def test_ingest_rejects_match_python(spark, small):
+    import hashlib
+
+    import pandas as pd
+    lp = pd.read_parquet(f"{small}/dump_lines.parquet").sort_values(["file", "line_no"])
+    subs = pd.read_parquet(f"{small}/submissions.parquet")
+    comms = pd.read_parquet(f"{small}/comments.parquet")
+    ids, hashes, cids = set(subs.id), set(subs.url_hash), set(comms.id)
+    want = {}
+
+    def s(o, k):
+        v = o.get(k)
+        return None if v is None else (v if isinstance(v, str) else json.dumps(v)).replace("\x00", "")
+
+    for r in lp.itertuples():
+        post, comment = "/RS_" in r.file, "/RC_" in r.file
+        if not (post or comment):
+            continue
+        if r.line.strip() == "":
+            reason = "blank"
+        else:
+            try:
+                o = json.loads(r.line)
+            except ValueError:
+                o = None
+            if not isinstance(o, dict):
+                reason = "unparsable"
+            elif post:
+                url = _post_form(s(o, "url"))
+                row = {"id": s(o, "id"), "domain": s(o, "domain"), "title": s(o, "title"),
+                       "created_utc": _epoch(o.get("created_utc")), "subreddit_id": s(o, "subreddit_id"),
+                       "subreddit": s(o, "subreddit"),
+                       "author": o["author"].replace("\x00", "") if isinstance(o.get("author"), str) else None}
+                missing = [k for k in row if row[k] is None]
+                if not url:
+                    reason = "no_url"
+                elif missing:
+                    reason = "null_" + missing[0]
+                else:
+                    h = hashlib.md5(url.encode()).hexdigest()
+                    if row["id"] in ids or h in hashes:
+                        reason = "duplicate"
+                    else:
+                        reason = "inserted"
+                        ids.add(row["id"])
+                        hashes.add(h)
+            else:
+                link, sub = s(o, "link_id"), s(o, "subreddit_id")
+                row = {"id": s(o, "id"), "link_id": link, "body": s(o, "body"), "permalink": s(o, "permalink"),
+                       "created_utc": _epoch(o.get("created_utc")), "subreddit_id": sub,
+                       "subreddit": s(o, "subreddit"),
+                       "author": o["author"].replace("\x00", "") if isinstance(o.get("author"), str) else None}
+                missing = [k for k in row if row[k] is None]
+                if (link is not None and not link.startswith("t3_")) or (sub is not None and not sub.startswith("t5_")):
+                    reason = "bad_prefix"
+                elif missing:
+                    reason = "null_" + missing[0]
+                elif row["id"] in cids:
+                    reason = "duplicate"
+                else:
+                    reason = "inserted"
+                    cids.add(row["id"])
+        want[(r.file, reason)] = want.get((r.file, reason), 0) + 1
+    out = ingest.ingest_rejects(spark.read.parquet(f"{small}/dump_lines.parquet"),
+                                spark.read.parquet(f"{small}/submissions.parquet"),
+                                spark.read.parquet(f"{small}/comments.parquet"), work_dir(spark, "test_rejects2"))
+    assert {(r.file, r.reason): r.lines for r in out.collect()} == want
