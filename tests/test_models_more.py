@@ -148,3 +148,14 @@ def test_indexed_articles_answer_like_text(spark, arts):
     a = {(r.id, r.field): dict(r.lexemes) for r in search.analyze_text(indexed).collect()}
     b = {(r.id, r.field): dict(r.lexemes) for r in search.analyze_text(arts).collect()}
     assert a == b
+
+
+def test_lookups_with_empty_keys(spark, small):
+    from spreadlab.plans import links
+    subs = spark.read.parquet(f"{small}/submissions.parquet")
+    arts = spark.read.parquet(f"{small}/articles.parquet")
+    none = links.lookup_submissions_by_id(subs, spark.createDataFrame([], "id string"))
+    assert none.count() == 0 and none.columns[:2] == ["db_id", "id"]
+    assert links.lookup_articles_by_url(arts, spark.createDataFrame([], "url string")).count() == 0
+    digits = subs.where(F.col("id").rlike("^[0-9]+$")).select("id").limit(3)
+    assert links.lookup_submissions_by_id(subs, digits).count() == digits.count()
