@@ -141,13 +141,14 @@ def near_vector_groups(embeddings: DataFrame, least_cosine: float = LEAST_COSINE
     rows = embeddings.select("vec_id", F.arrow_udf(_prepared, "node binary, vector binary")("embedding").alias("p"))
     rows = stored(rows.select("vec_id", "p.*"), f"{folder}/vectors")
     copies = rows.where("node is not null").groupBy("node").agg(F.count("*").alias("copies"))
-    nodes = stored(rows.where("node is not null").select("node", "vector").dropDuplicates(["node"]).join(copies, "node"),
-                   f"{folder}/nodes")
+    nodes = rows.where("node is not null").select("node", "vector").dropDuplicates(["node"])
+    nodes = stored(nodes.join(copies, "node"), f"{folder}/nodes")
 
     blocks = max(LEAST_BLOCKS, math.ceil(nodes.count() / BLOCK_VECTORS))
     dealt = nodes.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(blocks)).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")
-    tiles = dealt.select("*", other).withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    tiles = dealt.select("*", other).withColumns(
+        {"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     tiles = tiles.withColumn("alone", F.col("low") == F.col("high"))
 
     def compare(table: pa.Table) -> pa.Table:
@@ -157,12 +158,14 @@ def near_vector_groups(embeddings: DataFrame, least_cosine: float = LEAST_COSINE
         return pa.table({"node": node.take(pa.array(used)), "n_links": pa.array(n_links[used]),
                          "head": node.take(pa.array(group[used]))})
 
-    found = tiles.select("node", "vector", "copies", "block", "low", "high", "alone").groupBy("low", "high").applyInArrow(
-        compare, "node binary, n_links long, head binary")
+    tiles = tiles.select("node", "vector", "copies", "block", "low", "high", "alone")
+    found = tiles.groupBy("low", "high").applyInArrow(compare, "node binary, n_links long, head binary")
     found = stored(found, f"{folder}/links")
     groups = connected_components(found.where("node != head"), "node", "head")
     counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    out = rows.select("vec_id", "node").join(copies, "node", "left").join(counts, "node", "left").join(groups, "node", "left")
+    out = rows.select("vec_id", "node")
+    for known in (copies, counts, groups):
+        out = out.join(known, "node", "left")
     out = out.withColumn("component", F.coalesce("component", "node"))
     lowest = out.where("component is not null").groupBy("component").agg(F.min("vec_id").alias("lowest"))
     grouped = F.when(F.col("component").isNull(), F.col("vec_id")).otherwise(F.col("lowest"))

@@ -39,11 +39,14 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _LOCAL_END = re.compile(r"[^A-Za-z0-9._%+-]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _GROUPED = re.compile(r"(?<![0-9])\(?[0-9]{2,5}\)?(?:[\x20.-][0-9]{2,5}){1,4}(?![0-9])")
-_SPELT = re.compile(r"[A-Za-z0-9._-]{1,64}\x20?[(\[]at[)\]]\x20?[A-Za-z0-9-]{1,63}(?:(?:\.|\x20?[(\[]dot[)\]]\x20?)[A-Za-z0-9-]{1,63})+")
+_SPELT = re.compile(r"[A-Za-z0-9._-]{1,64}\x20?[(\[]at[)\]]\x20?[A-Za-z0-9-]{1,63}"
+                    r"(?:(?:\.|\x20?[(\[]dot[)\]]\x20?)[A-Za-z0-9-]{1,63})+")
 
-_LAYOUT = re.compile(r"\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}|0[0-9]{1,4}(?:[\x20.-][0-9]{2,4}){2,4}")
+_LAYOUT = re.compile(r"\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}"
+                     r"|0[0-9]{1,4}(?:[\x20.-][0-9]{2,4}){2,4}")
 # Words that introduce contact data, and words and signs that introduce other numbers.
-_NEAR_CONTACT = re.compile(r"phone|mobile|call|fax|tel|contact|mail|ssn|social security|telefon|handy|llame|móvil|courriel|portable", re.I)
+_NEAR_CONTACT = re.compile(r"phone|mobile|call|fax|tel|contact|mail|ssn|social security"
+                           r"|telefon|handy|llame|móvil|courriel|portable", re.I)
 _NEAR_NUMBER = re.compile(r"isbn|issn|version|page|order|invoice|serial|total|price|score|[$€£%=#*&]", re.I)
 # Dialling codes of frequent countries and trunk or service prefixes.
 _DIAL_CODES = ("1", "33", "34", "44", "49", "39", "55", "52", "91", "86", "81", "0", "800", "888")
@@ -215,7 +218,8 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     found = docs.select("doc_id", span_candidates("text").alias("spans"))
     found = stored(found, f"{work_dir(docs.sparkSession, 'personal-data')}/candidates")
     accepted = F.array(*[F.lit(c) for c in learn_span_model(found).accepted]).cast("array<int>")
-    return found.withColumn("spans", F.filter("spans", lambda s: (s["kind"] != LOOSE) | F.array_contains(accepted, s["pattern"])))
+    return found.withColumn("spans", F.filter(
+        "spans", lambda s: (s["kind"] != LOOSE) | F.array_contains(accepted, s["pattern"])))
 
 
 def _masked(text: str | None, accepted: frozenset[int]) -> str | None:

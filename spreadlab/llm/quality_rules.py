@@ -89,7 +89,7 @@ def text_counts(text: Column | str) -> Column:
 
 def _measured(rows: DataFrame) -> DataFrame:
     words = F.greatest("n_words", F.lit(1)).cast("double")
-    made = (F.col("word_chars") / words, F.col("n_symbols") / words, F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
+    made = (F.col("word_chars") / words, F.col("n_symbols") / words, F.col("n_dup_lines") / F.col("n_lines"),
             F.col("n_repeat_words") / words)
     return rows.withColumns(dict(zip(MEASURES, made)))
 
@@ -133,12 +133,13 @@ def apply_quality_rules(docs: DataFrame) -> DataFrame:
     rows = stored(_measured(rows.withColumn("base_failed", failed)), f"{folder}/measured")
     ranges = stored(limits(stored(measure_sketches(rows), f"{folder}/sketches")), f"{folder}/limits")
     ranges = bounded_broadcast(ranges.withColumnsRenamed({"lang": "of_lang", "source": "of_source"}))
-    joined = rows.join(ranges, F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")),
-                       "left")
+    same = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
+    joined = rows.join(ranges, same, "left")
     inside = F.lit(True)
     for m in MEASURES:
         inside = inside & F.col(m).between(F.col(f"low_{m}"), F.col(f"high_{m}"))
-    return joined.select("doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & F.coalesce(inside, F.lit(True))).alias("kept"))
+    kept = ~F.col("base_failed") & F.coalesce(inside, F.lit(True))
+    return joined.select("doc_id", *COUNTS, "base_failed", kept.alias("kept"))
 
 
 def quality_rules_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,13 +30,15 @@ ORDER = {kind: i for i, kind in enumerate((*KINDS, GUESSED))}
 # Bits from which on a value in a credential's place counts as a secret.
 LEAST_BITS = 36.0
 
-_ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]+)""")
+_ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?"""
+                     r"([A-Za-z0-9+/_.=-]+)")
 _ASSIGN_WORDS = (b"password", b"passwd", b"secret", b"token", b"key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
 _CONTEXT = re.compile(
-    r"""(?ai:\b(?:pwd|pass|passphrase|passcode|credentials?|private_key|access_key|passwort|kennwort|contrase.a|clave|mot\ de\ passe))"""
+    r"""(?ai:\b(?:pwd|pass|passphrase|passcode|credentials?|private_key|access_key"""
+    r"""|passwort|kennwort|contrase.a|clave|mot\ de\ passe))"""
     r"""["']?(?:\x20*+[:=]|\x20is|\x20ist|\x20es|\x20est)\x20*+["']?([!-~]{6,})"""
     r"""|(?i:\bbearer)\x20+([!-~]{6,})|://[^\s:/@]{1,64}:([^\s:/@]{6,})@""")
 _CONTEXT_WORDS = (b"pwd", b"pass", b"credential", b"_key", b"kennwort", b"contrase", b"clave", b"bearer", b"://")
@@ -56,7 +58,8 @@ _LONGEST = max(map(len, COMMON_WORDS))
 _LOOKALIKES = str.maketrans("@4301$57", "aaeoisst")
 _ROWS = ("qwertyuiop", "asdfghjkl", "zxcvbnm", "1234567890", "abcdefghijklmnopqrstuvwxyz", "azertyuiop")
 _NEXT = {a + b for row in _ROWS for a, b in zip(row, row[1:])} | {b + a for row in _ROWS for a, b in zip(row, row[1:])}
-_DATE = re.compile(r"(?:19|20)[0-9]{2}(?:[-/._]?[01][0-9][-/._]?[0-3][0-9])?|[0-3]?[0-9][-/._][01]?[0-9][-/._](?:19|20)?[0-9]{2}")
+_DATE = re.compile(r"(?:19|20)[0-9]{2}(?:[-/._]?[01][0-9][-/._]?[0-3][0-9])?"
+                   r"|[0-3]?[0-9][-/._][01]?[0-9][-/._](?:19|20)?[0-9]{2}")
 
 
 def _character_bits(c: str) -> float:
@@ -132,8 +135,10 @@ SPANS = "array<struct<kind:string,start:int,end:int>>"
 def secrets_in(text: Column | str) -> Column:
     """The spans of a text column; offsets are code points, ends exclusive."""
     def scan(texts: pa.Array) -> pa.Array:
-        rows = [[{"kind": k, "start": a, "end": b} for a, b, k in secret_spans(t or "")] for t in texts.to_pylist()]
-        return pa.array(rows, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))
+        rows = [[{"kind": k, "start": a, "end": b} for a, b, k in secret_spans(t or "")]
+                for t in texts.to_pylist()]
+        span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+        return pa.array(rows, pa.list_(span))
     return F.arrow_udf(scan, SPANS)(text)
 
 
@@ -149,5 +154,6 @@ def secret_scan_job(spark: SparkSession, folder: str) -> DataFrame:
     fixed spans and the list of all spans."""
     found = find_secrets(read_table(spark, folder, "documents"))
     fixed = F.filter("spans", lambda s: s["kind"] != GUESSED)
-    return found.select("doc_id", *[count_of(kind).alias(f"n_{kind}") for kind in KINDS],
-                        F.sha2(span_digest(fixed), 256).alias("base_sha256"), span_digest(F.col("spans")).alias("spans"))
+    counts = [count_of(kind).alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(span_digest(fixed), 256).alias("base_sha256"),
+                        span_digest(F.col("spans")).alias("spans"))

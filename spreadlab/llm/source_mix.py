@@ -91,9 +91,10 @@ def shard_quotas(targets: DataFrame, shards: int = SHARDS, blocks_per_shard: int
 def _plan(sized: DataFrame, folder: str) -> DataFrame:
     """Per source: full passes over its documents, and the place up to which one
     more pass goes.  ``sized`` has ``key``, ``place`` and ``size``."""
-    slices = sized.groupBy("key", F.floor(F.col("place") / _SLICE_WIDTH).alias("slice")).agg(F.sum("size").alias("words"))
-    slices = stored(slices, f"{folder}/slices")
-    targets = stored(source_targets(slices.groupBy("key").agg(F.sum("words").alias("source_size"))), f"{folder}/targets")
+    sized = sized.withColumn("slice", F.floor(F.col("place") / _SLICE_WIDTH))
+    slices = stored(sized.groupBy("key", "slice").agg(F.sum("size").alias("words")), f"{folder}/slices")
+    sizes = slices.groupBy("key").agg(F.sum("words").alias("source_size"))
+    targets = stored(source_targets(sizes), f"{folder}/targets")
     quota = shard_quotas(targets).groupBy("key").agg(F.sum(F.col("blocks") * F.col("block_words")).alias("quota"))
     t = targets.join(quota, "key", "left")
     t = t.withColumn("quota", F.least(F.round(F.coalesce("quota", F.lit(0.0))).cast("long"),
@@ -106,7 +107,7 @@ def _plan(sized: DataFrame, folder: str) -> DataFrame:
     last = slices.withColumn("until", F.sum("words").over(by_slice)).join(t, "key")
     last = last.where((F.col("until") > F.col("rest")) & (F.col("until") - F.col("words") <= F.col("rest")))
     last = last.select("key", "slice", (F.col("rest") - F.col("until") + F.col("words")).alias("left"))
-    rows = sized.withColumn("slice", F.floor(F.col("place") / _SLICE_WIDTH)).join(bounded_broadcast(last), ["key", "slice"])
+    rows = sized.join(bounded_broadcast(last), ["key", "slice"])
     places = rows.groupBy("key", "place").agg(F.sum("size").alias("words"), F.first("left").alias("left"))
     places = places.withColumn("until", F.sum("words").over(Window.partitionBy("key").orderBy("place")))
     places = places.where((F.col("until") > F.col("left")) & (F.col("until") - F.col("words") <= F.col("left")))
@@ -143,13 +144,16 @@ def mix_documents(docs: DataFrame, seed: int = 1) -> DataFrame:
     one in which a source's quota ends rounded to whole copies."""
     folder = work_dir(docs.sparkSession, "source-mix")
     size, key, place = _sized(docs, seed)
-    plan = _plan(stored(docs.select(size.alias("size"), key.alias("key"), place.alias("place")), f"{folder}/sizes"), folder)
-    plan = bounded_broadcast(plan)
+    sized = stored(docs.select(size.alias("size"), key.alias("key"), place.alias("place")), f"{folder}/sizes")
+    plan = bounded_broadcast(_plan(sized, folder))
     rows = docs.join(plan, key == plan["key"])
-    part = F.when(place < plan["end_place"], 1).when(place == plan["end_place"], F.round(plan["end_share"])).otherwise(0)
+    part = F.when(place < plan["end_place"], 1).when(
+        place == plan["end_place"], F.round(plan["end_share"])).otherwise(0)
     copies = F.when(size > 0, plan["passes"] + part).otherwise(0).cast("int")
-    return rows.select(*[docs[c] for c in docs.columns], F.explode(F.array_repeat(F.lit(0), copies)).alias("copy")).select(
-        *docs.columns)
+    # Kept in one column, so that no name can clash with that of the exploded one.
+    repeated = rows.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"),
+                           F.explode(F.array_repeat(F.lit(0), copies)).alias("copy"))
+    return repeated.select("row.*")
 
 
 def source_mix_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,23 +33,25 @@ RULES = (
 
 # Invented URLs that show what to block and what to allow.
 BLOCKED_URLS = """
-casino-royal.test/en/12 www.online-casino.test/slots poker-win.test/fr/88 m.lucky-win.test/jackpot casino-win-big.test/en/310
-sports-bets.test/de/64 www.free-bets-now.test/bonus best-bets.test/en/7 m.betting.test/app free-spins.test/es/205
-cheap-meds.test/en/51 www.pills-store.test/buy diet-pills.test/de/9 cheap-viagra.test/shop m.online-pharmacy.test/fr/33
-adult-video.test/en/77 www.adult-chat.test/live xxx-tube.test/es/18 sexcams.test/adult m.adult-x-pics.test/en/140
-ads-server.test/en/3 www.adtrack.test/pixel track-click.test/fr/61 blog.ads-network.test/banner ads-click.test/de/27
-spam-links.test/es/45 www.link-farm.test/page content-farm.test/en/92 m.spam-mail.test/list seo-farm.test/fr/150
-payday-loans.test/en/8 www.quick-cash.test/loan free-money.test/de/73 m.cheap-watches.test/replica free-prize.test/en/29
+casino-royal.test/en/12 www.online-casino.test/slots poker-win.test/fr/88 m.lucky-win.test/jackpot
+casino-win-big.test/en/310 sports-bets.test/de/64 www.free-bets-now.test/bonus best-bets.test/en/7 m.betting.test/app
+free-spins.test/es/205 cheap-meds.test/en/51 www.pills-store.test/buy diet-pills.test/de/9 cheap-viagra.test/shop
+m.online-pharmacy.test/fr/33 adult-video.test/en/77 www.adult-chat.test/live xxx-tube.test/es/18 sexcams.test/adult
+m.adult-x-pics.test/en/140 ads-server.test/en/3 www.adtrack.test/pixel track-click.test/fr/61
+blog.ads-network.test/banner ads-click.test/de/27 spam-links.test/es/45 www.link-farm.test/page
+content-farm.test/en/92 m.spam-mail.test/list seo-farm.test/fr/150 payday-loans.test/en/8 www.quick-cash.test/loan
+free-money.test/de/73 m.cheap-watches.test/replica free-prize.test/en/29
 """.split()
 ALLOWED_URLS = """
 daily-news.test/en/article city-library.test/books museum.test/de/14 weather.test/fr/35 university.test/research
 en.wiki-notes.test/history blog.gardening.test/es/90 www.townhall.test/minutes school.test/en/6 theatre.test/programme
-www.cooking.test/fr/71 m.travel-notes.test/fr/paris science-journal.test/volume/12 hospital.test/de/52 open-data.test/census
-blog.physics.test/de/28 www.hiking.test/es/19 public-radio.test/listen sports-club.test/en/301 www.bookshop.test/catalogue
-harbour.test/en/44 the-observer.test/opinion north-star.test/fr/10 m.railway.test/stations blog.thinking.test/en/55
-www.theory.test/fr/140 m.other-things.test/en/9 the-letters.test/de/31 nation.test/es/77 www.threads.test/en/18
-mountain.test/en/203 blog.stone-bridge.test/en/64 www.winter.test/de/12 m.earth.test/fr/8 free-software.test/docs
-trackandfield.test/club www.adulteducation.test/courses farmers-market.test/es/24 addresses.test/maps stations.test/en/130
+www.cooking.test/fr/71 m.travel-notes.test/fr/paris science-journal.test/volume/12 hospital.test/de/52
+open-data.test/census blog.physics.test/de/28 www.hiking.test/es/19 public-radio.test/listen sports-club.test/en/301
+www.bookshop.test/catalogue harbour.test/en/44 the-observer.test/opinion north-star.test/fr/10 m.railway.test/stations
+blog.thinking.test/en/55 www.theory.test/fr/140 m.other-things.test/en/9 the-letters.test/de/31 nation.test/es/77
+www.threads.test/en/18 mountain.test/en/203 blog.stone-bridge.test/en/64 www.winter.test/de/12 m.earth.test/fr/8
+free-software.test/docs trackandfield.test/club www.adulteducation.test/courses farmers-market.test/es/24
+addresses.test/maps stations.test/en/130
 """.split()
 
 
@@ -99,7 +101,8 @@ def train_url_model(labelled: DataFrame) -> PipelineModel:
     The last name of a host, such as ``com``, is left out of training and
     scoring: it says little about one site.
     """
-    rows = labelled.where("url is not null and blocked is not null").select(_site_grams("url").alias("grams"), "blocked")
+    rows = labelled.where("url is not null and blocked is not null")
+    rows = rows.select(_site_grams("url").alias("grams"), "blocked")
     hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=HASHED_GRAMS, binary=True)
     regression = LogisticRegression(labelCol="blocked", regParam=0.02, probabilityCol="chance", maxIter=50)
     return PipelineModel([hashing, regression.fit(hashing.transform(rows))])
