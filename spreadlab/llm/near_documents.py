@@ -35,8 +35,9 @@ from pyspark.sql import functions as F
 
 from spreadlab.llm.graphs import connected_components, stored
 from spreadlab.llm.wordarrays import Words, mix, text_chunks
+from spreadlab.llm.workers import ready_workers
 from spreadlab.operators.joins import bounded_broadcast
-from spreadlab.session import ship_package, work_dir
+from spreadlab.session import work_dir
 from spreadlab.tables import read_table
 
 COORDINATES = 64
@@ -126,7 +127,7 @@ def _frequencies(nodes: DataFrame) -> np.ndarray:
 
 
 def _postings(nodes: DataFrame) -> DataFrame:
-    """``(value, node, n_shingles)`` for the rarest coordinates of each set."""
+    """``(value, id, n_shingles)`` for the rarest coordinates of each set."""
     frequency = _frequencies(nodes)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,10 +142,10 @@ def _postings(nodes: DataFrame) -> DataFrame:
             rows = pa.array(np.repeat(np.arange(len(values)), POSTED))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.take_along_axis(values, rarest, axis=1).ravel().astype(np.int64)),
-                 batch["node"].take(rows), batch["n_shingles"].take(rows)], names=["value", "node", "n_shingles"])
+                 batch["id"].take(rows), batch["n_shingles"].take(rows)], names=["value", "id", "n_shingles"])
 
-    return nodes.select("node", "n_shingles", "signature").mapInArrow(
-        post, "value long, node binary, n_shingles long")
+    return nodes.select("id", F.col("n_shingles").cast("int"), "signature").mapInArrow(
+        post, "value long, id long, n_shingles int")
 
 
 def _agreements(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -171,7 +172,7 @@ class _Corpus:
 
     def __init__(self, docs: DataFrame, percent: int):
         spark = docs.sparkSession
-        ship_package(spark)
+        ready_workers(spark)
         self.percent = percent
         self.folder = work_dir(spark, "near-documents")
         self.docs = docs.select("doc_id", "text")
@@ -179,7 +180,8 @@ class _Corpus:
         made = self.docs.select("doc_id", sign("text").alias("s")).select("doc_id", "s.*")
         self.members = stored(made, f"{self.folder}/signatures")
         nodes = self.members.where("node is not null").dropDuplicates(["node"])
-        nodes = nodes.withColumn("sketch", F.arrow_udf(_low_bytes, "binary")("signature"))
+        nodes = nodes.withColumns({"id": F.monotonically_increasing_id(),
+                                   "sketch": F.arrow_udf(_low_bytes, "binary")("signature")})
         self.nodes = stored(nodes, f"{self.folder}/nodes")
 
     def similar_sizes(self, a: str, b: str):
@@ -188,47 +190,49 @@ class _Corpus:
     def confirmed(self, pairs: DataFrame, name: str) -> DataFrame:
         """The pairs ``(a, b)`` whose signatures agree often enough and whose full
         sets are similar enough."""
-        sketch = self.nodes.select("node", "sketch", "doc_id")
-        ends = [sketch.select(F.col("node").alias(x), F.col("sketch").alias(f"s{x}"), F.col("doc_id").alias(f"d{x}"))
-                for x in "ab"]
+        sketch = self.nodes.select("id", "sketch")
+        ends = [sketch.select(F.col("id").alias(x), F.col("sketch").alias(f"s{x}")) for x in "ab"]
         agreements = F.arrow_udf(_agreements, "int")("sa", "sb")
         likely = pairs.join(ends[0], "a").join(ends[1], "b").where(agreements >= MATCHES)
-        likely = stored(likely.select("a", "b", "da", "db"), f"{self.folder}/{name}-likely")
-        wanted = likely.select(F.explode(F.array("da", "db")).alias("wanted")).distinct()
-        texts = self.docs.join(bounded_broadcast(wanted), F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
+        likely = stored(likely.select("a", "b"), f"{self.folder}/{name}-likely")
+        wanted = likely.select(F.col("a").alias("id")).distinct().union(likely.select("b").distinct()).distinct()
+        wanted = stored(self.nodes.select("id", "node", "doc_id").join(wanted, "id"), f"{self.folder}/{name}-wanted")
+        doc_ids = wanted.select(F.col("doc_id").alias("wanted")).distinct()
+        texts = self.docs.join(bounded_broadcast(doc_ids), F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
         sets = texts.select(F.arrow_udf(_full_sets, "node binary, shingles binary")("text").alias("s")).select("s.*")
-        sets = sets.where("node is not null")
-        sets = stored(sets.dropDuplicates(["node"]), f"{self.folder}/{name}-sets")
-        ends = [sets.select(F.col("node").alias(x), F.col("shingles").alias(f"s{x}")) for x in "ab"]
-        both = likely.select("a", "b").join(ends[0], "a").join(ends[1], "b").select(
+        sets = sets.where("node is not null").dropDuplicates(["node"]).join(wanted.select("id", "node"), "node")
+        sets = stored(sets.select("id", "shingles"), f"{self.folder}/{name}-sets")
+        ends = [sets.select(F.col("id").alias(x), F.col("shingles").alias(f"s{x}")) for x in "ab"]
+        both = likely.join(ends[0], "a").join(ends[1], "b").select(
             "a", "b", F.arrow_udf(_shared, "long")("sa", "sb").alias("shared"),
             ((F.length("sa") + F.length("sb")) / 8).alias("total"))
         found = both.where(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * self.percent)
         return stored(found.select("a", "b"), f"{self.folder}/{name}-links")
 
     def groups(self) -> DataFrame:
-        """``(node, component)`` for every set linked with another."""
+        """``(node, component)`` for every set linked with another; both are ids of
+        the distinct sets."""
         postings = _postings(self.nodes)
         heads = postings.groupBy("value").agg(
-            F.count("*").alias("n"), F.min(F.struct("node", "n_shingles")).alias("head")).where("n > 1")
+            F.count("*").alias("n"), F.min(F.struct("id", "n_shingles")).alias("head")).where("n > 1")
         shared = stored(postings.join(heads.select("value", "head"), "value"), f"{self.folder}/postings")
-        first = shared.where((F.col("node") != F.col("head.node"))
+        first = shared.where((F.col("id") != F.col("head.id"))
                              & self.similar_sizes("n_shingles", "head.n_shingles"))
-        first = first.select(F.col("node").alias("a"), F.col("head.node").alias("b")).distinct()
+        first = first.select(F.col("id").alias("a"), F.col("head.id").alias("b")).distinct()
         stars = stored(connected_components(self.confirmed(first, "first")), f"{self.folder}/stars")
 
-        own = shared.select("value", "node", "n_shingles").join(stars, "node", "left")
-        own = own.withColumn("component", F.coalesce("component", "node"))
+        own = shared.select("value", "id", "n_shingles").join(stars.withColumnRenamed("node", "id"), "id", "left")
+        own = own.withColumn("component", F.coalesce("component", "id"))
         split = own.groupBy("value", "component").count().groupBy("value").agg(
             F.count("*").alias("n"), F.max_by("component", F.struct("count", "component")).alias("main")).where("n > 1")
         rest = own.join(split.select("value", "main"), "value").where("component != main")
-        rest = rest.select("value", F.col("node").alias("a"), F.col("n_shingles").alias("na"),
+        rest = rest.select("value", F.col("id").alias("a"), F.col("n_shingles").alias("na"),
                            F.col("component").alias("ca"))
         pairs = rest.join(own, "value").where((F.col("ca") != F.col("component"))
                                               & self.similar_sizes("na", "n_shingles"))
-        pairs = pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
+        pairs = pairs.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
         links = self.confirmed(pairs, "second")
-        return connected_components(links.union(stars.select("node", "component").where("node != component")))
+        return connected_components(links.union(stars.where("node != component")))
 
 
 def near_document_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -242,8 +246,9 @@ def near_document_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     none.  Other columns of ``docs`` are not looked at.
     """
     corpus = _Corpus(docs, percent)
-    members = corpus.members.select("doc_id", "n_shingles", "node").join(corpus.groups(), "node", "left")
-    members = members.withColumn("component", F.coalesce("component", "node"))
+    groups = corpus.groups().withColumnRenamed("node", "id").join(corpus.nodes.select("id", "node"), "id", "right")
+    groups = groups.select("node", F.coalesce("component", "id").alias("component"))
+    members = corpus.members.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
     lowest = members.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("lowest"))
     out = members.join(lowest, "component", "left")
     grouped = F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("lowest"))

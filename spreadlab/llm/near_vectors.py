@@ -31,7 +31,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadlab.llm.graphs import connected_components, stored
-from spreadlab.session import ship_package, work_dir
+from spreadlab.llm.workers import ready_workers
+from spreadlab.session import work_dir
 from spreadlab.tables import read_table
 
 LEAST_COSINE = 0.95
@@ -136,7 +137,7 @@ def near_vector_groups(embeddings: DataFrame, least_cosine: float = LEAST_COSINE
     none.  Other columns are not looked at.
     """
     spark = embeddings.sparkSession
-    ship_package(spark)
+    ready_workers(spark)
     folder = work_dir(spark, "near-vectors")
     rows = embeddings.select("vec_id", F.arrow_udf(_prepared, "node binary, vector binary")("embedding").alias("p"))
     rows = stored(rows.select("vec_id", "p.*"), f"{folder}/vectors")

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from spreadlab.llm.graphs import stored
 from spreadlab.llm.spans import count_of, span_digest
-from spreadlab.session import ship_package, work_dir
+from spreadlab.llm.workers import ready_workers
+from spreadlab.session import work_dir
 from spreadlab.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -214,7 +215,7 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     Null and empty texts have no spans.  Repeated rows give repeated results.
     Other columns of ``docs`` are not looked at.
     """
-    ship_package(docs.sparkSession)
+    ready_workers(docs.sparkSession)
     found = docs.select("doc_id", span_candidates("text").alias("spans"))
     found = stored(found, f"{work_dir(docs.sparkSession, 'personal-data')}/candidates")
     accepted = F.array(*[F.lit(c) for c in learn_span_model(found).accepted]).cast("array<int>")
@@ -239,7 +240,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with every personal span of ``text`` replaced by its kind in
     brackets, and ``n_chars``, where present, counted anew.  All rows stay."""
     spark = docs.sparkSession
-    ship_package(spark)
+    ready_workers(spark)
     found = stored(docs.select(span_candidates("text").alias("spans")).where(F.size("spans") > 0),
                    f"{work_dir(spark, 'personal-data')}/candidates")
     accepted = frozenset(learn_span_model(found).accepted)

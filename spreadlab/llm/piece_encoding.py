@@ -22,12 +22,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spreadlab.session import ship_package
+from spreadlab.llm.workers import ready_workers
 from spreadlab.tables import read_table
 
 SPACE = "▁"
 # Words whose ids a worker remembers; it starts over when they are reached.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 _WORD = re.compile(r" +[^ ]*")
 
 
@@ -209,7 +209,7 @@ def encoded(text: Column | str, model_path: str | None = None) -> Column:
 def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """``(doc_id, n_tokens, ids, ends, decoded)``, one row per row of ``docs``; see
     :func:`encoded`.  Other columns of ``docs`` are not looked at."""
-    ship_package(docs.sparkSession)
+    ready_workers(docs.sparkSession)
     return docs.select("doc_id", encoded("text", model_path).alias("e")).select("doc_id", "e.*")
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadlab.llm.wordarrays import TextBytes, Words, text_chunks
-from spreadlab.session import ship_package
+from spreadlab.llm.workers import ready_workers
 from spreadlab.tables import read_table
 
 # Most rows used for training from each of the two kinds.  The rows with the
@@ -140,7 +140,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = SAM
     read for training.  A document labelled both ways counts as bad.  Without a
     good document there is nothing to learn, and every text scores 0.5.
     """
-    ship_package(docs.sparkSession)
+    ready_workers(docs.sparkSession)
     judged = labels.where("doc_id is not null and quality is not null").where(~held_out("doc_id"))
     judged = judged.groupBy("doc_id").agg(F.min("quality").alias("quality"))
     prior = judged.agg(F.avg(F.col("quality").cast("double"))).first()[0]

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from spreadlab.llm.graphs import stored
 from spreadlab.llm.wordarrays import TextBytes, Words, text_chunks
+from spreadlab.llm.workers import ready_workers
 from spreadlab.operators.joins import bounded_broadcast
-from spreadlab.session import ship_package, work_dir
+from spreadlab.session import work_dir
 from spreadlab.tables import read_table
 
 LEAST_WORDS = 20
@@ -124,7 +125,7 @@ def apply_quality_rules(docs: DataFrame) -> DataFrame:
     fails the fixed rules has no limits and needs none.  Other columns of ``docs``
     are not looked at.
     """
-    ship_package(docs.sparkSession)
+    ready_workers(docs.sparkSession)
     folder = work_dir(docs.sparkSession, "quality-rules")
     rows = docs.select("doc_id", "lang", "source", text_counts("text").alias("c"),
                        F.coalesce(F.regexp_count("text", F.lit("\n")), F.lit(0)).alias("breaks"))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadlab.llm.spans import count_of, span_digest
-from spreadlab.session import ship_package
+from spreadlab.llm.workers import ready_workers
 from spreadlab.tables import read_table
 
 KINDS = ("assign", "access", "hex")
@@ -145,7 +145,7 @@ def secrets_in(text: Column | str) -> Column:
 def find_secrets(docs: DataFrame) -> DataFrame:
     """``(doc_id, spans)`` for every row of ``docs``.  Null and empty texts have no
     spans; repeated rows give repeated results.  Other columns are not looked at."""
-    ship_package(docs.sparkSession)
+    ready_workers(docs.sparkSession)
     return docs.select("doc_id", secrets_in("text").alias("spans"))
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadlab.llm.piece_encoding import REMEMBERED_WORDS, SPACE, default_model
-from spreadlab.session import ship_package
+from spreadlab.llm.workers import ready_workers
 from spreadlab.tables import read_table
 
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
@@ -120,7 +120,7 @@ def unigram_tokens(text: Column | str, model_path: str | None = None) -> Column:
 def count_tokens(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """``(doc_id, n_tokens)``, one row per row of ``docs``; other columns are not
     looked at."""
-    ship_package(docs.sparkSession)
+    ready_workers(docs.sparkSession)
     return docs.select("doc_id", unigram_tokens("text", model_path).alias("n_tokens"))
 
 

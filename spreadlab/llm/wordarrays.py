@@ -14,7 +14,7 @@ import pyarrow as pa
 
 # Texts are handled in chunks of about this many bytes, which bounds memory.
 # One longer text forms a chunk of its own.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 250_000
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True

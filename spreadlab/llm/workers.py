@@ -1,0 +1,19 @@
+"""Getting Python workers ready for whole texts."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+from spreadlab.session import ship_package
+
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+SPARK_DEFAULT = "10000"
+TEXTS_PER_BATCH = "500"
+
+
+def ready_workers(spark: SparkSession) -> None:
+    """Ship the package, and send texts to the workers in batches of a few megabytes.
+    A batch size that the session sets itself stays."""
+    ship_package(spark)
+    if spark.conf.get(BATCH_ROWS, SPARK_DEFAULT) == SPARK_DEFAULT:
+        spark.conf.set(BATCH_ROWS, TEXTS_PER_BATCH)
