@@ -33,8 +33,8 @@ def analyse_python(text: str | None) -> list[tuple[int, str | None]]:
     """Positions and lexemes of a short piece of text (used for query terms)."""
     if not text:
         return []
-    tokens = _PY_TOKEN.findall(text.lower())
-    return [(i + 1, stemmer.lexeme(t)) for i, t in enumerate(tokens)]
+    tokens = _PY_TOKEN.findall(text)
+    return [(i + 1, stemmer.lexeme(t.lower())) for i, t in enumerate(tokens)]
 
 
 def _lexeme_map(tokens) -> dict:
@@ -65,7 +65,8 @@ _lexemes_from_tokens = F.pandas_udf(_lexeme_maps, LEXEME_MAP).asNondeterministic
 def tokens(col: Column | str) -> Column:
     """Lower-cased tokens of a text column, in order (JVM side)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_extract_all(F.lower(c), F.lit(TOKEN_PATTERN), 0)
+    # Split first: lower-casing can turn one letter into a letter and a mark.
+    return F.transform(F.regexp_extract_all(c, F.lit(TOKEN_PATTERN), 0), F.lower)
 
 
 def lexemes(col: Column | str) -> Column:

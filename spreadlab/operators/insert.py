@@ -34,7 +34,7 @@ def insert_one_key(rows: DataFrame, stored_keys: DataFrame, key: str, order: str
 
 
 def insert_two_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str] = ("id", "url_hash"),
-                    order: str = "_seq", max_rounds: int = 10_000) -> DataFrame:
+                    order: str = "_seq") -> DataFrame:
     """Rows to insert when a row must be new on both keys.  The rounds work on
     the narrow (order, key, key) projection; full rows are joined back once."""
     k1, k2 = keys
@@ -45,7 +45,7 @@ def insert_two_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str] = ("
     # An exact repeat of (k1, k2) can never be inserted after its first copy.
     cand = fresh.groupBy(k1, k2).agg(F.min(order).alias(order)).checkpoint()
     accepted: list[DataFrame] = []
-    for _ in range(max_rounds):
+    while True:  # each round accepts at least the first row left
         m1 = cand.groupBy(k1).agg(F.min(order).alias("_m1"))
         m2 = cand.groupBy(k2).agg(F.min(order).alias("_m2"))
         marked = (cand.join(m1, k1).join(m2, k2)

@@ -26,9 +26,9 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
 def spread_small(df: DataFrame) -> DataFrame:
     """Round-robin a DataFrame that has fewer partitions than task slots, so
     heavy per-row work (JSON parsing, Python steps) does not run in one task.
-    Large scans already have enough splits and are returned unchanged, so this
-    adds no shuffle at scale."""
+    Tables of many files already have enough splits and are returned unchanged, so
+    this adds no shuffle at scale.  The files are counted without running df."""
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    if len(df.inputFiles()) < slots:
         return df.repartition(slots)
     return df

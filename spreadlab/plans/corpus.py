@@ -20,7 +20,7 @@ from spreadlab.functions import text
 from spreadlab.functions.dates import date_to_epoch, epoch_day, epoch_month
 from spreadlab.plans.search import DEFAULT_PHRASES, DEFAULT_TERMS, score_articles, search_any, with_analysed
 from spreadlab.session import work_dir
-from spreadlab.sinks.files import materialise, write_csv
+from spreadlab.sinks.files import CSV_WRITE_OPTIONS, materialise, write_csv
 from spreadlab.tables import Archive
 
 DEFAULT_START = "2020-01-01"
@@ -90,7 +90,13 @@ def topic_corpus(articles: DataFrame, submissions: DataFrame, comments: DataFram
     return Corpus(posts, corpus_articles(articles, posts, phrases), corpus_comments(comments, posts))
 
 
-def run_topic_corpus(spark: SparkSession, folder: str, out: str | None = None, **params) -> Corpus:
+EVERY_PART = ("submissions", "articles", "comments")
+
+
+def run_topic_corpus(spark: SparkSession, folder: str, out: str | None = None,
+                     parts: Sequence[str] = EVERY_PART, **params) -> Corpus:
+    """Build the corpus and export the named ``parts`` as CSV.  The other parts stay
+    plans that cost nothing until they are used."""
     arc = Archive(spark, folder)
     out = out or work_dir(spark, "topic_corpus")
     terms = params.get("terms", DEFAULT_TERMS)
@@ -105,10 +111,10 @@ def run_topic_corpus(spark: SparkSession, folder: str, out: str | None = None, *
     # cheap to re-run, so they are written once, as CSV, and returned as plans
     arts = corpus_articles(arc.articles, posts, phrases, scored)
     comms = corpus_comments(arc.comments, posts)
-    write_csv(posts, f"{out}/submissions.csv")
-    write_csv(arts, f"{out}/articles.csv")
-    write_csv(comms, f"{out}/comments.csv")
-    return Corpus(posts, arts, comms)
+    corpus = Corpus(posts, arts, comms)
+    for part in parts:
+        write_csv(getattr(corpus, part), f"{out}/{part}.csv")
+    return corpus
 
 
 # --- narrowing and trends --------------------------------------------------------
@@ -143,9 +149,10 @@ def split_by_tags(corpus_articles_df: DataFrame, top: int = 8) -> DataFrame:
 
 
 def write_tag_splits(corpus_articles_df: DataFrame, split: DataFrame, folder: str) -> str:
-    """One CSV folder of full article rows per selected tag combination."""
-    rows = corpus_articles_df.join(split.select("id", "rank"), "id")
-    rows.write.mode("overwrite").partitionBy("rank").option("header", "true").option("escape", '"').csv(folder)
+    """One CSV file of full article rows per selected tag combination, in a folder
+    named by its rank."""
+    rows = corpus_articles_df.join(split.select("id", "rank"), "id").repartition("rank")
+    rows.write.mode("overwrite").partitionBy("rank").options(**CSV_WRITE_OPTIONS).csv(folder)
     return folder
 
 
@@ -192,20 +199,20 @@ def daily_tag_score(corpus: Corpus) -> DataFrame:
 # --- jobs over an archive folder -------------------------------------------------
 
 def topic_corpus_submissions_job(spark: SparkSession, folder: str) -> DataFrame:
-    return run_topic_corpus(spark, folder).submissions
+    return run_topic_corpus(spark, folder, parts=["submissions"]).submissions
 
 
 def topic_corpus_articles_job(spark: SparkSession, folder: str) -> DataFrame:
-    return run_topic_corpus(spark, folder).articles
+    return run_topic_corpus(spark, folder, parts=["articles"]).articles
 
 
 def topic_corpus_comments_job(spark: SparkSession, folder: str) -> DataFrame:
-    return run_topic_corpus(spark, folder).comments
+    return run_topic_corpus(spark, folder, parts=["comments"]).comments
 
 
 def _subset(spark: SparkSession, folder: str) -> tuple[Corpus, str]:
     out = work_dir(spark, "tag_subset")
-    sub = tag_subset(run_topic_corpus(spark, folder, f"{out}/corpus"))
+    sub = tag_subset(run_topic_corpus(spark, folder, f"{out}/corpus", parts=[]))
     return sub, out
 
 
@@ -229,27 +236,27 @@ def tag_subset_comments_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_by_tags_job(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "split_by_tags")
-    corpus = run_topic_corpus(spark, folder, f"{out}/corpus")
+    corpus = run_topic_corpus(spark, folder, f"{out}/corpus", parts=[])
     split = split_by_tags(corpus.articles)
     write_tag_splits(corpus.articles, split, f"{out}/by_tags")
     return split
 
 
 def corpus_daily_score_job(spark: SparkSession, folder: str) -> DataFrame:
-    return daily_score(run_topic_corpus(spark, folder).submissions)
+    return daily_score(run_topic_corpus(spark, folder, parts=[]).submissions)
 
 
 def rolling_score_job(spark: SparkSession, folder: str) -> DataFrame:
-    return rolling_score(daily_score(run_topic_corpus(spark, folder).submissions))
+    return rolling_score(daily_score(run_topic_corpus(spark, folder, parts=[]).submissions))
 
 
 def tag_counts_job(spark: SparkSession, folder: str) -> DataFrame:
-    return tag_counts(run_topic_corpus(spark, folder).articles)
+    return tag_counts(run_topic_corpus(spark, folder, parts=[]).articles)
 
 
 def monthly_tag_trend_job(spark: SparkSession, folder: str) -> DataFrame:
-    return monthly_tag_trend(run_topic_corpus(spark, folder))
+    return monthly_tag_trend(run_topic_corpus(spark, folder, parts=[]))
 
 
 def daily_tag_score_job(spark: SparkSession, folder: str) -> DataFrame:
-    return daily_tag_score(run_topic_corpus(spark, folder))
+    return daily_tag_score(run_topic_corpus(spark, folder, parts=[]))

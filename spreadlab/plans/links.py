@@ -109,6 +109,8 @@ def thread_engagement(submissions: DataFrame, comments: DataFrame, late_after: i
     posts = submissions.select("id", F.col("created_utc").alias("post_created"), "num_comments")
     c = comments.select("link_id", "author", "created_utc")
     joined = c.join(posts.select(F.col("id").alias("link_id"), "post_created"), "link_id")
+    # Dealt by thread and author, a live thread is summed up in many tasks.
+    joined = joined.repartition("link_id", "author")
     agg = joined.groupBy("link_id").agg(
         F.count(F.lit(1)).alias("comments"),
         F.countDistinct(F.when(F.col("author") != "[deleted]", F.col("author"))).alias("authors"),

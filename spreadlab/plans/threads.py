@@ -71,7 +71,7 @@ def approx_score_quantiles(comments: DataFrame, accuracy: int = 1_000) -> DataFr
                       F.col("q")[1].cast("int").alias("p90"))
 
 
-def reply_depth(comments: DataFrame, max_rounds: int = 64) -> DataFrame:
+def reply_depth(comments: DataFrame) -> DataFrame:
     """Depth of each comment in its reply tree by pointer doubling.
 
     Each comment starts with a pointer to its parent comment and a distance of
@@ -93,7 +93,7 @@ def reply_depth(comments: DataFrame, max_rounds: int = 64) -> DataFrame:
     finals = [state.where(F.col("st") != "open")]
     opened = state.where(F.col("st") == "open").checkpoint()
     previous_open = None
-    for _ in range(max_rounds):
+    while True:
         open_n = opened.count()
         if open_n == 0 or open_n == previous_open:
             break

@@ -46,14 +46,22 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bo
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema, path_contains: str | None = None) -> DataFrame:
-    """Read CSV written by ``write_csv`` (or any RFC 4180 CSV with a header)
-    with a declared schema; quoted multi-line fields stay whole.  With
-    ``path_contains``, only files whose path holds that text are read."""
-    reader = spark.read.schema(schema).options(**CSV_READ_OPTIONS)
+def read_csv(spark: SparkSession, path: str, schema, path_contains: str | None = None,
+             header: bool = True) -> DataFrame:
+    """Read CSV written by ``write_csv`` (or any RFC 4180 CSV) with a declared
+    schema; quoted multi-line fields stay whole.  Columns are matched by the names
+    in the header, in any order, or by position for files without one.  All files
+    of one call share a header.  With ``path_contains``, only files whose path,
+    folders included, holds that text are read."""
+    fields = spark.createDataFrame([], schema).schema.fields
+    reader = spark.read.options(**CSV_READ_OPTIONS | {"header": str(header).lower()})
     if path_contains:
-        reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", f"*{path_contains}*")
-    return reader.csv(path)
+        reader = reader.option("recursiveFileLookup", "true")
+    rows = reader.csv(path)
+    if path_contains:
+        rows = rows.where(F.contains(F.col("_metadata.file_path"), F.lit(path_contains)))
+    names = [f.name for f in fields] if header else rows.columns
+    return rows.select(*[F.col(f"`{name}`").try_cast(f.dataType).alias(f.name) for name, f in zip(names, fields)])
 
 
 def write_lines(df: DataFrame, column: str, path: str, order: list | None = None) -> str:
