@@ -43,21 +43,18 @@ def insert_two_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str] = ("
              .join(stored.select(k1), k1, "left_anti")
              .join(stored.select(k2), k2, "left_anti"))
     # An exact repeat of (k1, k2) can never be inserted after its first copy.
-    cand = fresh.groupBy(k1, k2).agg(F.min(order).alias(order)).checkpoint()
+    cand = (fresh.where(F.col(k1).isNotNull() & F.col(k2).isNotNull())
+            .groupBy(k1, k2).agg(F.min(order).alias(order)).checkpoint())
     accepted: list[DataFrame] = []
     while True:  # each round accepts at least the first row left
-        m1 = cand.groupBy(k1).agg(F.min(order).alias("_m1"))
-        m2 = cand.groupBy(k2).agg(F.min(order).alias("_m2"))
-        marked = (cand.join(m1, k1).join(m2, k2)
-                  .withColumn("_won", (F.col(order) == F.col("_m1")) & (F.col(order) == F.col("_m2")))
-                  .drop("_m1", "_m2").checkpoint())
-        won = marked.where(F.col("_won")).select(order, k1, k2)
+        # The order is unique, so a row that is first on both keys is where both minima meet.
+        first1 = cand.groupBy(k1).agg(F.min(order).alias(order))
+        first2 = cand.groupBy(k2).agg(F.min(order).alias(order))
+        won = first1.join(first2, order).select(order, k1, k2).checkpoint()
         accepted.append(won)
-        rest = (marked.where(~F.col("_won")).select(order, k1, k2)
-                .join(won.select(k1), k1, "left_anti").join(won.select(k2), k2, "left_anti")).checkpoint()
-        if rest.isEmpty():
+        cand = cand.join(won.select(k1), k1, "left_anti").join(won.select(k2), k2, "left_anti").checkpoint()
+        if cand.isEmpty():
             break
-        cand = rest
     chosen = accepted[0]
     for part in accepted[1:]:
         chosen = chosen.unionByName(part)

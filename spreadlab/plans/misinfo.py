@@ -130,10 +130,12 @@ def _links(spark: SparkSession, folder: str) -> DataFrame:
     return flag_listed_domains(a.submissions, a.flagged_domains)
 
 
-def _chain(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def _chain(spark: SparkSession, folder: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """The link extract and its ratios, each written once under ``out``."""
     links = _links(spark, folder)
-    extract = links_in_subreddits(links, top_subreddits(links))
-    return extract, misinfo_ratio(extract)
+    top = materialise(top_subreddits(links), f"{out}/parquet/top_subreddits")
+    extract = materialise(links_in_subreddits(links, top), f"{out}/parquet/links")
+    return extract, materialise(misinfo_ratio(extract), f"{out}/parquet/ratios")
 
 
 def flag_listed_domains_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,26 +156,25 @@ def links_in_subreddits_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def misinfo_ratio_job(spark: SparkSession, folder: str) -> DataFrame:
-    _extract, ratios = _chain(spark, folder)
     out = work_dir(spark, "misinfo_ratio")
-    ratios = materialise(ratios, f"{out}/parquet/ratios")
+    _extract, ratios = _chain(spark, folder, out)
     write_csv(ratios.orderBy(F.desc_nulls_last("misinfo_ratio"), "subreddit"), f"{out}/ratios.csv")
     return ratios
 
 
 def candidate_domains_job(spark: SparkSession, folder: str) -> DataFrame:
-    extract, ratios = _chain(spark, folder)
-    cands = candidate_domains(extract, ratios)
     out = work_dir(spark, "candidate_domains")
+    extract, ratios = _chain(spark, folder, out)
+    cands = candidate_domains(extract, ratios)
     cands = materialise(cands, f"{out}/parquet/candidates")
     write_lines(cands, "domain", f"{out}/candidate_domains.txt", order=["rank"])
     return cands
 
 
 def extend_labels_job(spark: SparkSession, folder: str) -> DataFrame:
-    extract, ratios = _chain(spark, folder)
-    ext = extend_labels(Archive(spark, folder).domain_labels, candidate_domains(extract, ratios))
     out = work_dir(spark, "extend_labels")
+    extract, ratios = _chain(spark, folder, out)
+    ext = extend_labels(Archive(spark, folder).domain_labels, candidate_domains(extract, ratios))
     ext = materialise(ext, f"{out}/parquet/labels")
     write_csv(ext, f"{out}/labels.csv")
     return ext

@@ -41,10 +41,10 @@ def sample_rows(comments: DataFrame, fraction: float = 0.001, seed: int = 123) -
 
 
 def block_sample(comments: DataFrame, fraction: float = 0.01, seed: int = 123) -> DataFrame:
-    """Sample whole storage blocks: every row of a file block is kept when a
-    hash of (seed, file, block start) falls below ``fraction``.  Cheap because
-    the decision needs no per-row randomness, and repeatable for one layout."""
-    key = F.xxhash64(F.lit(seed), F.col("_metadata.file_path"), F.col("_metadata.file_block_start"))
+    """Sample whole files of the store: every row of a file is kept when a hash of
+    (seed, file) falls below ``fraction``.  Cheap because Spark tests the file
+    names before reading, so the other files are never opened."""
+    key = F.xxhash64(F.lit(seed), F.col("_metadata.file_path"))
     u = key.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53))
     return comments.where(u < F.lit(fraction)).select(
         "id", "link_id", F.col("_metadata.file_path").alias("file"),
@@ -91,6 +91,7 @@ def reply_depth(comments: DataFrame) -> DataFrame:
         F.when(reply & ~top, F.substring("parent_id", 4, 1 << 30)).alias("ptr"),
         F.lit(1).alias("acc")).checkpoint()
     finals = [state.where(F.col("st") != "open")]
+    lookup = finals[0]
     opened = state.where(F.col("st") == "open").checkpoint()
     previous_open = None
     while True:
@@ -98,10 +99,9 @@ def reply_depth(comments: DataFrame) -> DataFrame:
         if open_n == 0 or open_n == previous_open:
             break
         previous_open = open_n
-        current = opened
-        for part in finals:
-            current = current.unionByName(part)
-        tgt = current.select(F.col("id").alias("ptr"), F.col("st").alias("t_st"), F.col("ptr").alias("t_ptr"),
+        # Later pointers are always among the present ones, so other rows are done with.
+        lookup = lookup.join(opened.select(F.col("ptr").alias("id")).distinct(), "id", "left_semi").checkpoint()
+        tgt = opened.unionByName(lookup.select(*opened.columns)).select(F.col("id").alias("ptr"), F.col("st").alias("t_st"), F.col("ptr").alias("t_ptr"),
                              F.col("acc").alias("t_acc"))
         stepped = opened.join(tgt, "ptr", "left").select(
             "id",
@@ -110,6 +110,7 @@ def reply_depth(comments: DataFrame) -> DataFrame:
             F.when(F.col("t_st") == "open", F.col("t_ptr")).alias("ptr"),
             (F.col("acc") + F.coalesce(F.col("t_acc"), F.lit(0))).alias("acc")).checkpoint()
         finals.append(stepped.where(F.col("st") != "open"))
+        lookup = lookup.unionByName(finals[-1])
         opened = stepped.where(F.col("st") == "open")
     resolved = finals[0]
     for part in finals[1:]:

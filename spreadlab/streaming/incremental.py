@@ -2,10 +2,10 @@
 
 A Structured Streaming file source lists the compressed dump files (only their
 paths; content is decoded by the archive reader) and hands each micro-batch to
-``foreachBatch``.  There, files already in the load log are skipped, the new
-files are decoded in parallel (one task per file) into a landing table, and
-then each file is loaded in name order: its inserted rows are written as the
-store batch named after the file, then the file is appended to the load log.
+``foreachBatch``.  There, files already in the load log are skipped, and the new
+files are loaded in name order, a few at a time (one task decodes one file): the
+rows that a file inserts are written as the store batch named after it, then the
+file is appended to the load log.
 
 Progress therefore survives at file granularity in two places: the stream
 checkpoint (which micro-batches finished) and the load log (which files
@@ -40,18 +40,19 @@ class DumpLoader:
     """The per-micro-batch work of the stream."""
 
     def __init__(self, spark: SparkSession, kind: str, root: str, store: AppendTable, load_log: AppendTable,
-                 folder: str):
+                 folder: str, files_per_commit: int = 8, first_file: str | None = None):
         if kind not in KINDS:
             raise ValueError(f"kind must be one of {sorted(KINDS)}")
         self.spark, self.kind, self.root = spark, kind, root
         self.store, self.load_log, self.folder = store, load_log, folder
+        self.files_per_commit, self.first_file = files_per_commit, first_file
 
-    def _load(self, names: list[str], lines: DataFrame, epoch_id: int) -> None:
-        """Load the files of one micro-batch.  Arrival order is (file, line_no),
+    def _load(self, names: list[str], lines: DataFrame, label: str) -> None:
+        """Load neighbouring files together.  Arrival order is (file, line_no),
         so one pass over all of them inserts exactly what loading them one by
         one in name order would; the result is then committed file by file."""
         keys = [batch_name(n) for n in names]
-        work = f"{self.folder}/epoch={epoch_id}"
+        work = f"{self.folder}/{label}"
         stored = self.store.read(exclude_batches=keys)
         if self.kind == "submissions":
             cleaned = materialise(ingest.keep_line_for_quarantine(ingest.clean_submission_lines(lines)),
@@ -77,26 +78,30 @@ class DumpLoader:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         pattern = KINDS[self.kind]
-        # one row per file of this micro-batch: bounded by maxFilesPerTrigger
+        # one short row per dump file: a few thousand
         paths = [r["path"] for r in batch.select("path").collect()]
         names = {relative_name(p, self.root): p for p in paths}
         done = {r["file"] for r in self.load_log.read().select("file").collect()}
         todo = sorted(n for n in names if pattern in n and n not in done)
-        if not todo:
-            return
-        files = self.spark.createDataFrame([(names[n],) for n in todo], "path string")
-        self._load(todo, read_zstd_lines(files, self.root), epoch_id)
+        if self.first_file is not None:
+            todo = [n for n in todo if n.rsplit("/", 1)[-1] >= self.first_file]
+        for i in range(0, len(todo), self.files_per_commit):
+            group = todo[i: i + self.files_per_commit]
+            files = self.spark.createDataFrame([(names[n],) for n in group], "path string")
+            self._load(group, read_zstd_lines(files, self.root), f"epoch={epoch_id}/{batch_name(group[0])}")
 
 
 def run_incremental_ingest(spark: SparkSession, kind: str, root: str, store: AppendTable, load_log: AppendTable,
-                           checkpoint: str, folder: str, max_files_per_trigger: int | None = None) -> None:
-    """Load every dump file now available under ``root`` and stop (availableNow)."""
+                           checkpoint: str, folder: str, files_per_commit: int = 8, first_file: str | None = None) -> None:
+    """Load every dump file now available under ``root`` and stop (availableNow).
+
+    ``files_per_commit`` files are loaded side by side and then logged; more use
+    more of a cluster, fewer repeat less after a crash.  ``first_file`` is the name
+    of the first dump file to load; files named before it are passed over."""
     source = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
               .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.zst"))
-    if max_files_per_trigger:
-        source = source.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = source.load(root).select("path")
-    query = (stream.writeStream.foreachBatch(DumpLoader(spark, kind, root, store, load_log, folder))
+    query = (stream.writeStream.foreachBatch(DumpLoader(spark, kind, root, store, load_log, folder, files_per_commit, first_file))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
