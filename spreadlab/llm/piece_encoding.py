@@ -27,7 +27,7 @@ from spreadlab.tables import read_table
 
 SPACE = "▁"
 # Words whose ids a worker remembers; it starts over when they are reached.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 50_000
 _WORD = re.compile(r" +[^ ]*")
 
 

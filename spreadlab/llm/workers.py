@@ -6,14 +6,18 @@ from pyspark.sql import SparkSession
 
 from spreadlab.session import ship_package
 
-BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
-SPARK_DEFAULT = "10000"
-TEXTS_PER_BATCH = "500"
+# Rows and bytes per batch: Spark's default and what suits texts.  The bytes bound
+# the memory of a batch that holds very long texts.
+BATCH_LIMITS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": ("10000", "500"),
+    "spark.sql.execution.arrow.maxBytesPerBatch": ("67108864b", "4m"),
+}
 
 
 def ready_workers(spark: SparkSession) -> None:
     """Ship the package, and send texts to the workers in batches of a few megabytes.
-    A batch size that the session sets itself stays."""
+    A batch limit that the session sets itself stays."""
     ship_package(spark)
-    if spark.conf.get(BATCH_ROWS, SPARK_DEFAULT) == SPARK_DEFAULT:
-        spark.conf.set(BATCH_ROWS, TEXTS_PER_BATCH)
+    for name, (default, ours) in BATCH_LIMITS.items():
+        if spark.conf.get(name, default) == default:
+            spark.conf.set(name, ours)
