@@ -4,11 +4,10 @@ The mix is as large as the corpus.  Each source gets a share by weight, but at
 most ``MAX_REPEATS`` times its own size; what a full source cannot take is
 shared out again by weight.
 
-The mix is laid out in shards of equally large blocks.  Blocks go to sources one
-by one by the highest quotient target / (2 * blocks so far + 1), the
-Sainte-Laguë rule, so every shard, and every run of shards, keeps the weights to
-within a block or so.  A source fills its blocks from its documents in a seeded
-order, starting over when it runs out.
+The mix is laid out in shards.  Each source's target is dealt out to them in whole
+words, so every shard keeps the weights to within a word per source, and a source
+gets its target however small it is beside the others.  A source fills its quotas
+from its documents in a seeded order, starting over when it runs out.
 
 Everything here is DataFrame expressions.  The order is never materialised:
 words are summed per slice of the order, and only the slice in which a source's
@@ -28,7 +27,6 @@ from spreadlab.tables import read_table
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 SHARDS = 8
-BLOCKS_PER_SHARD = 1024
 # Slices of the seeded order per source.
 SLICES = 4096
 _SLICE_WIDTH = (1 << 62) // SLICES
@@ -70,22 +68,16 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rep
     return t.select("key", "source_size", F.coalesce(target, F.col("most").cast("double")).alias("target"))
 
 
-def shard_quotas(targets: DataFrame, shards: int = SHARDS, blocks_per_shard: int = BLOCKS_PER_SHARD) -> DataFrame:
-    """``(key, shard, blocks, block_words)``: the blocks of each source per shard.
+def shard_quotas(targets: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """``(key, shard, quota)``: the words each shard takes from each source.
 
-    A shard has ``blocks_per_shard`` blocks, or 32 per source if that is more.
+    The quotas of a source add up to its rounded target and differ by one word at
+    most.
     """
-    every = Window.partitionBy()
-    t = targets.where("target > 0").withColumn("sources", F.count("*").over(every))
-    t = t.withColumn("per_shard", F.greatest(F.lit(blocks_per_shard), F.col("sources") * 32))
-    t = t.withColumn("blocks", F.col("per_shard") * shards).withColumn("words", F.sum("target").over(every))
-    # No source can win more blocks than this.
-    most = F.ceil(F.col("target") / F.col("words") * (F.col("blocks") + F.col("sources") / 2) + 1)
-    seats = t.withColumn("k", F.explode(F.sequence(F.lit(0), most.cast("int"))))
-    rank = F.row_number().over(Window.orderBy(F.desc(F.col("target") / (2 * F.col("k") + 1)), "key")) - 1
-    won = seats.withColumn("rank", rank).where(F.col("rank") < F.col("blocks"))
-    return won.groupBy("key", F.floor(F.col("rank") / F.col("per_shard")).cast("int").alias("shard")).agg(
-        F.count("*").alias("blocks"), F.first(F.col("words") / F.col("blocks")).alias("block_words"))
+    t = targets.select("key", F.round("target").cast("long").alias("words"),
+                       F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
+    before, until = (F.floor(F.col("words") * (F.col("shard") + k) / shards) for k in (0, 1))
+    return t.select("key", "shard", (until - before).alias("quota"))
 
 
 def _plan(sized: DataFrame, folder: str) -> DataFrame:
@@ -95,10 +87,8 @@ def _plan(sized: DataFrame, folder: str) -> DataFrame:
     slices = stored(sized.groupBy("key", "slice").agg(F.sum("size").alias("words")), f"{folder}/slices")
     sizes = slices.groupBy("key").agg(F.sum("words").alias("source_size"))
     targets = stored(source_targets(sizes), f"{folder}/targets")
-    quota = shard_quotas(targets).groupBy("key").agg(F.sum(F.col("blocks") * F.col("block_words")).alias("quota"))
-    t = targets.join(quota, "key", "left")
-    t = t.withColumn("quota", F.least(F.round(F.coalesce("quota", F.lit(0.0))).cast("long"),
-                                      F.col("source_size") * MAX_REPEATS))
+    quota = shard_quotas(targets).groupBy("key").agg(F.sum("quota").alias("quota"))
+    t = targets.join(quota, "key")
     t = t.withColumn("passes", F.coalesce(F.expr("try_divide(quota, source_size)"), F.lit(0)).cast("long"))
     t = stored(t.withColumn("rest", F.col("quota") - F.col("passes") * F.col("source_size")), f"{folder}/quotas")
 

@@ -55,6 +55,15 @@ def test_mix_meets_targets(documents):
     assert mixed_words(documents(rows[:0])).count() == 0
 
 
+def test_mix_keeps_a_tiny_source_beside_a_huge_one(documents):
+    huge = [(i, "w " * 100_000, "en", "huge") for i in range(100)]
+    docs = documents(huge + [(1000 + i, "w " * 10, "en", "tiny") for i in range(5)])
+    got = mixed_words(docs).collect()
+    assert [r.taken for r in got if r.source_size == 50] == [30] * 5
+    assert sum(r.taken for r in got) == pytest.approx(10_000_050, abs=2)
+    assert mix_documents(docs).where("source = 'tiny'").count() == 15
+
+
 def test_quality_on_held_out_documents(spark, small, documents):
     docs, labels = (spark.read.parquet(f"{small}/{t}.parquet") for t in ("documents", "labels"))
     scored = quality_scores(docs, labels).where("held_out").join(labels.select("doc_id", "quality"), "doc_id").collect()
