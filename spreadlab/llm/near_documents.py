@@ -1,7 +1,7 @@
 """Near-duplicate documents by MinHash signatures.
 
-A document is the set of its distinct word pairs (two-word shingles, A-Z in
-lower case).  Two documents are linked when their sets have a Jaccard
+A document is the set of its distinct shingles: runs of ``shingle_words`` words,
+A-Z in lower case.  A shorter text is one shingle.  Two documents are linked when their sets have a Jaccard
 similarity of at least ``similarity``; linked documents form groups.
 
 How the links are found:
@@ -40,6 +40,7 @@ from spreadlab.operators.joins import bounded_broadcast
 from spreadlab.session import work_dir
 from spreadlab.tables import read_table
 
+SHINGLE_WORDS = 5
 COORDINATES = 64
 MATCHES = 38
 POSTED = COORDINATES - MATCHES + 1
@@ -49,16 +50,19 @@ FREQUENCY_BINS = 1 << 16
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 63, (2, COORDINATES), dtype=np.uint64) | np.uint64(1)
 
 
-def shingle_sets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per chunk of texts: the sorted distinct shingle hashes of all its texts
     one after another, and the size of each text's set."""
     for chunk in text_chunks(texts):
         words = Words(chunk, lower=True)
-        pairs = words.windows(2)
+        shingles = words.windows(shingle_words)
         sets, first = [], words.first
         for i in range(len(chunk)):
             a, b = first[i], first[i + 1]
-            own = np.sort(pairs[a: b - 1]) if b - a > 1 else words.hash[a:b]
+            if b - a >= shingle_words:
+                own = np.sort(shingles[a: b - shingle_words + 1])
+            else:
+                own = words.windows(b - a, a, b) if b > a else words.hash[a:b]
             if len(own) > 1:
                 own = own[np.concatenate(([True], own[1:] != own[:-1]))]
             sets.append(own)
@@ -70,9 +74,9 @@ def _node(own: np.ndarray) -> bytes | None:
     return blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None
 
 
-def _signatures(texts: pa.Array) -> pa.Array:
+def _signatures(texts: pa.Array, shingle_words: int) -> pa.Array:
     counts, nodes, signatures = [], [], []
-    for flat, sizes in shingle_sets(texts):
+    for flat, sizes in shingle_sets(texts, shingle_words):
         full = np.flatnonzero(sizes)
         ends = np.cumsum(sizes)
         starts = ends - sizes
@@ -89,9 +93,9 @@ def _signatures(texts: pa.Array) -> pa.Array:
         names=["n_shingles", "node", "signature"])
 
 
-def _full_sets(texts: pa.Array) -> pa.Array:
+def _full_sets(texts: pa.Array, shingle_words: int) -> pa.Array:
     nodes, sets = [], []
-    for flat, sizes in shingle_sets(texts):
+    for flat, sizes in shingle_sets(texts, shingle_words):
         for own in np.split(flat, np.cumsum(sizes)[:-1]):
             nodes.append(_node(own))
             sets.append(own.tobytes())
@@ -170,13 +174,20 @@ def _low_bytes(signatures: pa.Array) -> pa.Array:
 class _Corpus:
     """The distinct shingle sets of one document table."""
 
-    def __init__(self, docs: DataFrame, percent: int):
+    def __init__(self, docs: DataFrame, percent: int, shingle_words: int):
+        def signatures(texts: pa.Array) -> pa.Array:
+            return _signatures(texts, shingle_words)
+
+        def full_sets(texts: pa.Array) -> pa.Array:
+            return _full_sets(texts, shingle_words)
+
         spark = docs.sparkSession
         ready_workers(spark)
         self.percent = percent
+        self.full_sets = F.arrow_udf(full_sets, "node binary, shingles binary")
         self.folder = work_dir(spark, "near-documents")
         self.docs = docs.select("doc_id", "text")
-        sign = F.arrow_udf(_signatures, "n_shingles long, node binary, signature binary")
+        sign = F.arrow_udf(signatures, "n_shingles long, node binary, signature binary")
         made = self.docs.select("doc_id", sign("text").alias("s")).select("doc_id", "s.*")
         self.members = stored(made, f"{self.folder}/signatures")
         nodes = self.members.where("node is not null").dropDuplicates(["node"])
@@ -199,7 +210,7 @@ class _Corpus:
         wanted = stored(self.nodes.select("id", "node", "doc_id").join(wanted, "id"), f"{self.folder}/{name}-wanted")
         doc_ids = wanted.select(F.col("doc_id").alias("wanted")).distinct()
         texts = self.docs.join(bounded_broadcast(doc_ids), F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
-        sets = texts.select(F.arrow_udf(_full_sets, "node binary, shingles binary")("text").alias("s")).select("s.*")
+        sets = texts.select(self.full_sets("text").alias("s")).select("s.*")
         sets = sets.where("node is not null").dropDuplicates(["node"]).join(wanted.select("id", "node"), "node")
         sets = stored(sets.select("id", "shingles"), f"{self.folder}/{name}-sets")
         ends = [sets.select(F.col("id").alias(x), F.col("shingles").alias(f"s{x}")) for x in "ab"]
@@ -235,17 +246,18 @@ class _Corpus:
         return connected_components(links.union(stars.where("node != component")))
 
 
-def near_document_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
+def near_document_groups(docs: DataFrame, percent: int = 80, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)``, one row per row of ``docs``.
 
     ``component_id`` is the smallest doc_id of the group and ``kept`` marks the
-    row or rows that bear it.  ``percent`` is the least similarity in percent.
+    row or rows that bear it.  ``percent`` is the least similarity in percent,
+    ``shingle_words`` the length of a shingle.
     Texts that are null or without words have no shingles and are linked with
     nothing, so they are kept.  Repeated rows are exact copies of each other.  A
     document without an id takes part and is kept only where its whole group has
     none.  Other columns of ``docs`` are not looked at.
     """
-    corpus = _Corpus(docs, percent)
+    corpus = _Corpus(docs, percent, shingle_words)
     groups = corpus.groups().withColumnRenamed("node", "id").join(corpus.nodes.select("id", "node"), "id", "right")
     groups = groups.select("node", F.coalesce("component", "id").alias("component"))
     members = corpus.members.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
@@ -256,9 +268,9 @@ def near_document_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
                       F.col("doc_id").eqNullSafe(grouped).alias("kept"))
 
 
-def without_near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
+def without_near_copies(docs: DataFrame, percent: int = 80, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, all columns kept."""
-    kept = near_document_groups(docs, percent).where("kept").groupBy(F.col("doc_id").alias("kept_id")).agg(
+    kept = near_document_groups(docs, percent, shingle_words).where("kept").groupBy(F.col("doc_id").alias("kept_id")).agg(
         F.count("*").alias("kept_rows"))
     kept = stored(kept, f"{work_dir(docs.sparkSession, 'near-documents')}/kept")
     rows = docs.join(bounded_broadcast(kept), F.col("doc_id").eqNullSafe(F.col("kept_id")))
@@ -268,5 +280,5 @@ def without_near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 
 def near_documents_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of near-duplicate documents over the whole documents table."""
-    return near_document_groups(read_table(spark, folder, "documents"))
+    """Groups of documents that share most word pairs, over the whole documents table."""
+    return near_document_groups(read_table(spark, folder, "documents"), shingle_words=2)

@@ -86,14 +86,15 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
 
-    def windows(self, size: int) -> np.ndarray:
-        """A hash for the ``size`` words from each word on.  Windows that run
-        past the end of their text are in the array too; callers leave the last
-        ``size - 1`` of each text out."""
-        n = max(0, len(self.hash) - size + 1)
+    def windows(self, size: int, first: int = 0, end: int | None = None) -> np.ndarray:
+        """A hash for the ``size`` words from each word on, over all words or those
+        from ``first`` to ``end - 1``.  Windows that run past the end of their text
+        are in the array too; callers leave the last ``size - 1`` of each text out."""
+        words = self.hash[first:end]
+        n = max(0, len(words) - size + 1)
         out = np.zeros(n, dtype=np.uint64)
         for k in range(size):
-            out = mix(out * np.uint64(3) + self.hash[k: k + n])
+            out = mix(out * np.uint64(3) + words[k: k + n])
         return out
 
 

@@ -6,14 +6,14 @@ import re
 from spreadlab.llm.near_documents import near_document_groups, without_near_copies
 
 
-def shingles(text):
+def shingles(text, n):
     words = re.findall("[^\x20\x09-\x0D]+", (text or "").translate({c: c + 32 for c in range(65, 91)}))
-    return {tuple(words)} if len(words) == 1 else set(zip(words, words[1:]))
+    return {tuple(words)} if 0 < len(words) < n else set(zip(*(words[k:] for k in range(n))))
 
 
-def model(rows):
+def model(rows, n=2):
     """Links between all pairs, then the smallest id reachable."""
-    sets = [shingles(text) for _, text in rows]
+    sets = [shingles(text, n) for _, text in rows]
     group = list(range(len(rows)))
     for i, a in enumerate(sets):
         for j in range(i):
@@ -42,19 +42,19 @@ def test_edited_copies(documents):
                 copy[rng.randrange(len(copy))] = rng.choice(vocabulary)
             doc_id -= 1
             rows.append((doc_id, " ".join(copy).upper() if edits == 1 else "\n".join(copy)))
-    assert result(near_document_groups(documents(rows))) == model(rows)
+    assert result(near_document_groups(documents(rows), shingle_words=2)) == model(rows)
 
 
 def test_chain_is_one_group(documents):
     """Neighbours are similar, the ends are not."""
     words = [f"x{i}" for i in range(160)]
     rows = [(i, " ".join(words[4 * i: 4 * i + 80])) for i in range(20)]
-    assert result(near_document_groups(documents(rows))) == model(rows)
+    assert result(near_document_groups(documents(rows), shingle_words=2)) == model(rows)
 
 
 def test_odd_rows(documents):
     rows = [(1, None), (2, ""), (3, " \t"), (4, "One"), (5, "one"), (6, "one one"), (7, "a b " * 50_000), (7, "a b " * 50_000)]
-    assert result(near_document_groups(documents(rows))) == model(rows)
+    assert result(near_document_groups(documents(rows), shingle_words=2)) == model(rows)
     assert near_document_groups(documents(rows[:0])).count() == 0
     rows = [(None, "p q r"), (None, "p q r"), (3, "p q r"), (None, "s t")]
     got = near_document_groups(documents(rows)).collect()
@@ -69,7 +69,18 @@ def test_one_of_each_group_stays(documents):
     assert sorted(r.doc_id for r in left.collect()) == [1, 3, 4]
 
 
+def test_copies_are_judged_by_five_words(documents):
+    """Every twentieth word differs: most word pairs are shared, few runs of five are."""
+    words = [f"x{i}" for i in range(200)]
+    edited = [f"y{i}" if i % 20 == 10 else w for i, w in enumerate(words)]
+    rows = [(1, " ".join(words)), (2, " ".join(edited)), (3, " ".join(words[:-1])), (4, "a b c"), (5, "A b c"), (6, "a b")]
+    docs = documents(rows)
+    assert result(near_document_groups(docs)) == model(rows, 5)
+    assert sorted(r.doc_id for r in without_near_copies(docs).collect()) == [1, 2, 4, 6]
+    assert sorted(r.doc_id for r in without_near_copies(docs, shingle_words=2).collect()) == [1, 4, 6]
+
+
 def test_all_pairs_of_the_sample(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     rows = [(r.doc_id, r.text) for r in docs.collect()]
-    assert result(near_document_groups(docs)) == model(rows)
+    assert result(near_document_groups(docs, shingle_words=2)) == model(rows)
