@@ -10,8 +10,8 @@ gets its target however small it is beside the others.  A source fills its quota
 from its documents in a seeded order, starting over when it runs out.
 
 Everything here is DataFrame expressions.  The order is never materialised:
-words are summed per slice of the order, and only the slice in which a source's
-quota ends is looked at row by row.
+words are summed per slice of the order, and only the slices in which a quota ends
+are looked at row by row.
 """
 
 from __future__ import annotations
@@ -81,42 +81,46 @@ def shard_quotas(targets: DataFrame, shards: int = SHARDS) -> DataFrame:
 
 
 def _plan(sized: DataFrame, folder: str) -> DataFrame:
-    """Per source: full passes over its documents, and the place up to which one
-    more pass goes.  ``sized`` has ``key``, ``place`` and ``size``."""
+    """Per source, ``ends`` has for each shard in turn where its words end: full
+    passes over the source's documents, and the place up to which one more pass
+    goes.  ``sized`` has ``key``, ``place`` and ``size``."""
     sized = sized.withColumn("slice", F.floor(F.col("place") / _SLICE_WIDTH))
     slices = stored(sized.groupBy("key", "slice").agg(F.sum("size").alias("words")), f"{folder}/slices")
     sizes = slices.groupBy("key").agg(F.sum("words").alias("source_size"))
     targets = stored(source_targets(sizes), f"{folder}/targets")
-    quota = shard_quotas(targets).groupBy("key").agg(F.sum("quota").alias("quota"))
-    t = targets.join(quota, "key")
+    t = targets.join(shard_quotas(targets), "key")
+    t = t.withColumn("quota", F.sum("quota").over(Window.partitionBy("key").orderBy("shard")))
     t = t.withColumn("passes", F.coalesce(F.expr("try_divide(quota, source_size)"), F.lit(0)).cast("long"))
     t = stored(t.withColumn("rest", F.col("quota") - F.col("passes") * F.col("source_size")), f"{folder}/quotas")
 
-    # The slice in which the last pass ends, then the place within it.
+    # The slice in which each shard's last pass ends, then the place within it.
     by_slice = Window.partitionBy("key").orderBy("slice")
     last = slices.withColumn("until", F.sum("words").over(by_slice)).join(t, "key")
     last = last.where((F.col("until") > F.col("rest")) & (F.col("until") - F.col("words") <= F.col("rest")))
-    last = last.select("key", "slice", (F.col("rest") - F.col("until") + F.col("words")).alias("left"))
+    last = last.select("key", "shard", "slice", (F.col("rest") - F.col("until") + F.col("words")).alias("left"))
     rows = sized.join(bounded_broadcast(last), ["key", "slice"])
-    places = rows.groupBy("key", "place").agg(F.sum("size").alias("words"), F.first("left").alias("left"))
-    places = places.withColumn("until", F.sum("words").over(Window.partitionBy("key").orderBy("place")))
+    places = rows.groupBy("key", "shard", "place").agg(F.sum("size").alias("words"), F.first("left").alias("left"))
+    places = places.withColumn("until", F.sum("words").over(Window.partitionBy("key", "shard").orderBy("place")))
     places = places.where((F.col("until") > F.col("left")) & (F.col("until") - F.col("words") <= F.col("left")))
-    end = places.select("key", F.col("place").alias("end_place"),
+    end = places.select("key", "shard", F.col("place").alias("end_place"),
                         ((F.col("left") - F.col("until") + F.col("words")) / F.col("words")).alias("end_share"))
-    return stored(t.join(end, "key", "left"), f"{folder}/plan")
+    ends = F.array_sort(F.collect_list(F.struct("shard", "passes", "end_place", "end_share")))
+    plan = t.join(end, ["key", "shard"], "left").groupBy("key", "source_size", "target").agg(ends.alias("ends"))
+    return stored(plan, f"{folder}/plan")
 
 
-def _taken(size: Column, place: Column, plan: DataFrame) -> Column:
-    part = F.when(place < plan["end_place"], size).when(
-        place == plan["end_place"], F.floor(size * plan["end_share"])).otherwise(0)
-    return (size * plan["passes"] + part).cast("long")
+def _taken(size: Column, place: Column, end: Column) -> Column:
+    """Words taken from a document up to the end of a shard."""
+    part = F.when(place < end["end_place"], size).when(
+        place == end["end_place"], F.floor(size * end["end_share"])).otherwise(0)
+    return (size * end["passes"] + part).cast("long")
 
 
 def mixed_words(docs: DataFrame, seed: int = 1) -> DataFrame:
-    """``(doc_id, size, source_size, target, taken)``, one row per row of ``docs``.
+    """``(doc_id, size, source_size, target, taken, shard_words)``, one row per row of ``docs``.
 
     ``taken`` is the number of words the mix takes from the document, repeats
-    counted.  The document in which a source's quota ends gives only a part.
+    counted, and ``shard_words`` how many of them each shard gets.  The document in which a source's quota ends gives only a part.
     Null texts have no words and give none.  A null source is a source of its own.
     Rows with the same id have one place in the order and share what is taken
     there in proportion.  The same rows and seed give the same mix.
@@ -125,8 +129,11 @@ def mixed_words(docs: DataFrame, seed: int = 1) -> DataFrame:
     size, key, place = _sized(docs, seed)
     sized = stored(docs.select("doc_id", size.alias("size"), key.alias("key"), place.alias("place")), f"{folder}/sizes")
     plan = bounded_broadcast(_plan(sized, folder))
-    return sized.join(plan, "key").select(
-        "doc_id", "size", "source_size", "target", _taken(sized["size"], sized["place"], plan).alias("taken"))
+    until = F.transform("ends", lambda end: _taken(F.col("size"), F.col("place"), end))
+    rows = sized.join(plan, "key").withColumn("until", until)
+    before = F.concat(F.array(F.lit(0).cast("long")), F.slice("until", 1, SHARDS - 1))
+    return rows.select("doc_id", "size", "source_size", "target", F.element_at("until", -1).alias("taken"),
+                       F.zip_with("until", before, lambda a, b: a - b).alias("shard_words"))
 
 
 def mix_documents(docs: DataFrame, seed: int = 1) -> DataFrame:
@@ -137,9 +144,10 @@ def mix_documents(docs: DataFrame, seed: int = 1) -> DataFrame:
     sized = stored(docs.select(size.alias("size"), key.alias("key"), place.alias("place")), f"{folder}/sizes")
     plan = bounded_broadcast(_plan(sized, folder))
     rows = docs.join(plan, key == plan["key"])
-    part = F.when(place < plan["end_place"], 1).when(
-        place == plan["end_place"], F.round(plan["end_share"])).otherwise(0)
-    copies = F.when(size > 0, plan["passes"] + part).otherwise(0).cast("int")
+    end = F.element_at(plan["ends"], -1)
+    part = F.when(place < end["end_place"], 1).when(
+        place == end["end_place"], F.round(end["end_share"])).otherwise(0)
+    copies = F.when(size > 0, end["passes"] + part).otherwise(0).cast("int")
     # Kept in one column, so that no name can clash with that of the exploded one.
     repeated = rows.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"),
                            F.explode(F.array_repeat(F.lit(0), copies)).alias("copy"))

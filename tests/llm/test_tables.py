@@ -48,6 +48,8 @@ def test_mix_meets_targets(documents):
     for size, target in targets.items():
         own = [r for r in got if r.source_size == size]
         assert own[0].target == pytest.approx(target) and abs(sum(r.taken for r in own) - target) <= 4
+        assert all(sum(r.shard_words) == r.taken and min(r.shard_words) >= 0 for r in own)
+        assert all(abs(sum(words) - target / 8) <= 4 for words in zip(*(r.shard_words for r in own), strict=True))
     assert sorted(map(tuple, mixed_words(documents(rows)).collect()), key=str) == sorted(map(tuple, got), key=str)
     mixed = mix_documents(documents(rows))
     assert mixed.columns == documents(rows).columns
