@@ -221,6 +221,11 @@ def stem(word: str) -> str:
     return w.replace("Y", "y")
 
 
+def irregular_words(stem: str) -> list[str]:
+    """The words with this stem that are on the exception list."""
+    return [word for word, fixed in _EXCEPTIONS.items() if fixed == stem]
+
+
 def lexeme(token: str) -> str | None:
     """Lexeme of one lower-case token: None for a stop word, the token itself when
     it holds a digit, otherwise its stem."""

@@ -3,6 +3,8 @@ comments, and commenters that communities have in common."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,10 +43,11 @@ def crosspost_lag(lines: DataFrame, folder: str) -> DataFrame:
         (F.col("created_utc") - F.col("start")).alias("lag_seconds"))
 
 
-def all_comments(comments: DataFrame, live_comments: DataFrame) -> DataFrame:
+def all_comments(comments: DataFrame, live_comments: DataFrame,
+                 columns: Sequence[str] = ("subreddit", "created_utc", "body")) -> DataFrame:
     """Archived comments, plus the last delivery of each live comment that the
-    archive lacks."""
-    columns = ["id", "subreddit", "created_utc", "body"]
+    archive lacks, as ``id`` and the given columns."""
+    columns = ["id", *columns]
     missing = live_comments.join(comments.select("id"), "id", "left_anti")
     last = missing.groupBy("id").agg(F.max_by(F.struct(*columns[1:]), "delivery").alias("c")).select("id", "c.*")
     return comments.select(*columns).unionByName(last.select(*columns))
