@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+
+import pytest
 
 from spreadlab.operators.html_extract import extract
 from spreadlab.operators.summarize import sentences, summarize
 from spreadlab.plans import articles
+from spreadlab.session import work_dir
 
 # A made-up news page for the test, with navigation, an ad, an unclosed
 # paragraph, a closing paragraph tag inside a script, a footer and entities.
@@ -37,6 +41,23 @@ def test_extract_bad_meta_date():
     assert extract(page, "https://a.com/2020/02/20/x")[2] is None
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<a><p>one</a> two</p>", "one two"),
+    ("<b><p>one</b> two</p>", "one two"),
+    ("<span><p>one</span> two</p>", "one two"),
+    ("<p>a<b class=ad>x<p>y</b>z", "a|z"),
+    ("<article><p>a<div>b</div>c</p></article><p>d", "a"),
+    ("<p>t<textarea><b>q &amp;</textarea>r<iframe><p>no</p></iframe>", "t<b>q &r<p>no</p>"),
+    ("<table><tr><td><p>one</table>two<p>three</body></html><p>four", "one|three|four"),
+    ("<p>a <a href=x>b <a href=y>c</a> d</p>", "a b c d"),
+    ("<div><p>x</div>y<p>z <i>k<p>m</i>n", "x|z k|mn"),
+    ("<p>one<button><p>two</button>three</p>", "onetwothree|two"),
+])
+def test_misnested_tags_lose_no_text(html, text):
+    # Made-up fragments with unclosed and crossing tags.
+    assert extract(html)[1].split("\n\n") == text.split("|")
+
+
 def test_summary_laws():
     txt = "One. Two! Three? Four. Five."
     assert summarize(txt, "t") == "One. Two! Three? Four. Five."
@@ -84,3 +105,52 @@ def test_dedupe_first_pages(spark):
                                   "url string, fetched_at timestamp_ntz, html string")
     got = {r.url: (r.html, r.copies) for r in articles.dedupe_first_pages(pages).collect()}
     assert got == {"u": ("a", 3), "v": ("x", 1)}
+
+
+def test_refresh_articles(spark):
+    # A made-up store and crawl: articles of every kind, pages good and bad.
+    text, long = "Some sentence about covid. " * 6, "y" * 150
+    day = dt.datetime(2024, 9, 1)
+
+    def page(title, body):
+        return f"<html><head><title>{title}</title></head><body><p>{body}</p>{'<!-- filler -->' * 20}</body></html>"
+
+    stored = spark.createDataFrame([
+        (1, day, day, "http://a.example/1", "a.example/1", "h1", "a.example", "timelimit error", "", "", ""),
+        (2, day, day, "http://a.example/2", "a.example/2", "h2", "a.example", "<p>", "Old title", "short", "short"),
+        (3, day, None, "http://a.example/3", "a.example/3", "h3", "a.example", "<p>", "Fine", text, "s"),
+        (4, day, None, "http://a.example/1/", "a.example/1", "h1", "a.example", "<p>", "Fine copy", text, "s"),
+        (5, day, None, "http://a.example/5", "a.example/5", "h5", "a.example", "<p>", "Stays bad", "", ""),
+    ], "id long, date_entered timestamp_ntz, date_published timestamp_ntz, url string, url_trimmed string, url_hash string, "
+       "domain string, html string, article_title string, article_text string, article_summary string")
+    pages = spark.createDataFrame([
+        ("https://www.a.example/1", day, page("First", long)),
+        ("https://a.example/1/", day + dt.timedelta(1), page("Later", long + " z")),
+        ("https://a.example/1", day + dt.timedelta(2), "timelimit error"),
+        ("https://a.example/2", day, page("", long)),
+        ("https://a.example/3", day, page("Not needed", long)),
+        ("https://a.example/5", day, page("Still short", "tiny")),
+        ("https://b.example/2024/05/06/new", day, page("New", long)),
+        ("https://b.example/2024/05/06/new", day, page("New", long)),
+        ("https:///nohost", day, page("No host", long)),
+    ], "url string, fetched_at timestamp_ntz, html string")
+    out = work_dir(spark, "test_refresh")
+    changed, store = articles.refresh_articles(stored, pages, f"{out}/1")
+    got = {r.url_trimmed: r for r in changed.collect()}
+    assert {k: (r.id, r.action, r.article_title, r.date_published) for k, r in got.items()} == {
+        "a.example/1": (1, "repaired", "Later", day), "a.example/2": (2, "repaired", "Old title", day),
+        "b.example/2024/05/06/new": (None, "added", "New", dt.datetime(2024, 5, 6))}
+    rows = {r.id: r for r in store.collect()}
+    assert sorted(rows) == [1, 2, 3, 4, 5, 6] and store.count() == 6
+    assert rows[1].url == "http://a.example/1" and rows[1].date_entered == day and "Later" in rows[1].html
+    assert rows[1].article_summary and "z" in rows[1].text_ts and "covid" in rows[3].text_ts
+    assert rows[6].url_hash == hashlib.md5(b"b.example/2024/05/06/new").hexdigest() and rows[6].date_entered
+    again, store = articles.refresh_articles(store, pages, f"{out}/2")
+    assert again.isEmpty() and store.count() == 6
+
+
+def test_refresh_articles_in_an_archive(spark, small):
+    changed = articles.refresh_articles_job(spark, small).collect()
+    actions = {r.action for r in changed}
+    assert actions == {"repaired", "added"} and all(len(r.article_text) >= 100 for r in changed)
+    assert all((r.id is None) == (r.action == "added") for r in changed)
