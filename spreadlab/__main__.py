@@ -12,9 +12,12 @@ from __future__ import annotations
 import argparse
 import sys
 
-from spreadlab.plans import articles, corpus, dumps, ingest, links, misinfo, repair, search, threads
+from spreadlab.plans import (articles, comment_topics, coordination, corpus, domain_scores, dumps, ingest, links, misinfo,
+                             repair, search, sharing, threads)
+from spreadlab.streaming import live_links
 
-MODULES = (corpus, search, links, misinfo, ingest, articles, repair, threads, dumps)
+MODULES = (corpus, search, links, misinfo, ingest, articles, repair, threads, dumps, sharing, coordination, comment_topics,
+           domain_scores, live_links)
 
 
 def jobs() -> dict:

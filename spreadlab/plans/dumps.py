@@ -5,11 +5,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from spreadlab.operators.joins import bounded_broadcast
 from spreadlab.sources.json_array import COMMENT_KEYS, read_json_arrays
 from spreadlab.sources.zstd import scan_zstd_dump
 from spreadlab.session import ship_package, work_dir
@@ -17,53 +17,57 @@ from spreadlab.tables import Archive
 
 DEFAULT_MAX_BYTES = 2_000_000_000
 
-SHARD_SCHEMA = StructType([
-    StructField("file", StringType()),
-    StructField("line_no", LongType()),
-    StructField("line", StringType()),
-    StructField("shard", IntegerType()),
-])
-
-
-def _greedy_shards(max_bytes: int):
-    """Assign shards over rows sorted by (file, line_no): a line joins the
-    current shard unless that would push it over ``max_bytes``.  The fill
-    carries across Arrow batches of the partition; memory is one batch."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cur_file, shard, fill = None, 0, 0
-        for pdf in batches:
-            shards = []
-            for f, line in zip(pdf["file"], pdf["line"]):
-                size = len(line.encode("utf-8")) + 1
-                if f != cur_file:
-                    cur_file, shard, fill = f, 0, size
-                elif fill + size > max_bytes:
-                    shard, fill = shard + 1, size
-                else:
-                    fill += size
-                shards.append(shard)
-            yield pd.DataFrame({"file": pdf["file"], "line_no": pdf["line_no"], "line": pdf["line"],
-                                "shard": pd.Series(shards, dtype="int32")})
+def _shard_starts(max_bytes: int):
+    """First line of every shard, over line sizes sorted by (file, line_no).  The fill
+    carries across the batches of a partition."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, fill = None, 0
+        for batch in batches:
+            files, starts = [], []
+            for file, line_no, size in zip(*(batch[c].to_pylist() for c in ("file", "line_no", "size"))):
+                if file != current or fill + size > max_bytes:
+                    files.append(file)
+                    starts.append(line_no)
+                    current, fill = file, 0
+                fill += size
+            yield pa.RecordBatch.from_arrays([pa.array(files, pa.string()), pa.array(starts, pa.int64())],
+                                             names=["file", "start"])
     return run
 
 
 def reshard(lines: DataFrame, max_bytes: int = DEFAULT_MAX_BYTES) -> DataFrame:
-    """Non-blank lines with the shard each goes to.  Filling is sequential
-    within a file, so each file's lines meet in one partition, sorted; files
-    spread over partitions.  (Straight from the archive reader, where a task
-    already holds one whole file in order, the shuffle can be skipped.)"""
+    """Non-blank lines with the shard each goes to.
+
+    Filling is sequential within a file, but needs only the sizes of the lines: a few
+    bytes of each reach the task that finds the file's shard starts.  The texts stay
+    where they are, and the few starts are sent to them."""
     ship_package(lines.sparkSession)
     kept = lines.where(~F.regexp_like(F.col("line"), F.lit(r"(?U)^\s*$")))
-    ordered = kept.repartition("file").sortWithinPartitions("file", "line_no")
-    return ordered.select("file", "line_no", "line").mapInPandas(_greedy_shards(max_bytes), SHARD_SCHEMA)
+    sizes = kept.select("file", "line_no", (F.octet_length("line") + 1).cast("long").alias("size"))
+    ordered = sizes.repartition("file").sortWithinPartitions("file", "line_no")
+    starts = ordered.mapInArrow(_shard_starts(max_bytes), "file string, start long")
+    starts = starts.groupBy("file").agg(F.collect_list("start").alias("starts"))
+    shard = F.size(F.filter("starts", lambda start: start <= F.col("line_no"))) - 1
+    return kept.join(bounded_broadcast(starts), "file").select("file", "line_no", "line", shard.alias("shard"))
 
 
 def write_shards(sharded: DataFrame, folder: str) -> str:
-    """One NDJSON file per (source file, shard), under
-    ``source=<file name>/shard=<n>/``, lines in order."""
-    out = (sharded.withColumn("source", F.regexp_replace("file", r"[^A-Za-z0-9._-]+", "_"))
-           .repartition("source", "shard").sortWithinPartitions("source", "shard", "line_no"))
-    out.select("source", "shard", "line").write.mode("overwrite").partitionBy("source", "shard").text(folder)
+    """Each shard as one NDJSON file ``<source file>.<shard>.ndjson``, lines in order.
+    Characters of the source file's path that don't suit a name become ``_``."""
+    spark = sharded.sparkSession
+    name = F.concat_ws(".", F.regexp_replace("file", r"[^A-Za-z0-9._-]+", "_"), F.col("shard"), F.lit("ndjson"))
+    out = sharded.withColumn("name", name).repartition("name").sortWithinPartitions("name", "file", "line_no")
+    out.select("name", "line").write.partitionBy("name").text(f"{folder}/parts")
+    # Spark names the file in each folder itself; one folder per shard.
+    paths = spark._jvm.org.apache.hadoop.fs.Path
+    parts = paths(f"{folder}/parts")
+    files = parts.getFileSystem(spark._jsc.hadoopConfiguration())
+    for made in files.listStatus(parts):
+        shard = made.getPath().getName()
+        if shard.startswith("name="):
+            for part in files.listStatus(made.getPath()):
+                files.rename(part.getPath(), paths(f"{folder}/{shard.removeprefix('name=')}"))
+    files.delete(parts, True)
     return folder
 
 

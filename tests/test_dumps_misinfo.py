@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
+import os
 
 from spreadlab.plans import dumps, misinfo
+from spreadlab.session import work_dir
 
 
 def _greedy(lines, max_bytes):
@@ -36,6 +37,16 @@ def test_reshard_oversized_line_alone(spark):
     assert [r.shard for r in dumps.reshard(df, 10).orderBy("line_no").collect()] == [0, 1, 2]
 
 
+def test_one_file_per_shard(spark):
+    lines = spark.createDataFrame([("d/RS_1.zst", i, "x" * i) for i in range(1, 7)] + [("d_RS_2.zst", 5, "é")],
+                                  "file string, line_no bigint, line string").repartition(4)
+    folder = dumps.write_shards(dumps.reshard(lines, 9), work_dir(spark, "test_shards"))
+    read = {name: open(os.path.join(folder, name), encoding="utf-8").read().splitlines()
+            for name in os.listdir(folder) if not name.startswith(".")}
+    assert read == {"d_RS_1.zst.0.ndjson": ["x", "xx", "xxx"], "d_RS_1.zst.1.ndjson": ["xxxx"], "d_RS_1.zst.2.ndjson": ["xxxxx"],
+                    "d_RS_1.zst.3.ndjson": ["xxxxxx"], "d_RS_2.zst.0.ndjson": ["é"]}
+
+
 def test_ratio_examples(spark):
     links = spark.createDataFrame([
         ("1", "u", "s1", 30, "bad.example", True), ("2", "u", "s1", 70, "ok.example", False),
