@@ -15,7 +15,9 @@ one count per pattern and the fit needs nothing else.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -113,9 +115,11 @@ def loose_spans(text: str, fixed: list[tuple[int, int, str]]) -> list[tuple[int,
              if 7 <= sum(c.isdigit() for c in m[0]) <= 15]
     if "at)" in text or "at]" in text:
         found += [m.span() for m in _SPELT.finditer(text)]
-    taken, out = sorted(fixed), []
+    # The furthest end among the fixed spans that start before a place.
+    starts, reach, out = sorted(s[0] for s in fixed), list(accumulate((s[1] for s in sorted(fixed)), max)), []
     for a, b in sorted(found):
-        if all(b <= x or a >= y for x, y, *_ in taken) and (not out or a >= out[-1][1]):
+        before = bisect_left(starts, b)
+        if (not before or reach[before - 1] <= a) and (not out or a >= out[-1][1]):
             out.append((a, b, LOOSE))
     return out
 
