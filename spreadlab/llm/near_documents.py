@@ -36,7 +36,6 @@ from pyspark.sql import functions as F
 from spreadlab.llm.graphs import connected_components, stored
 from spreadlab.llm.wordarrays import Words, mix, text_chunks
 from spreadlab.llm.workers import ready_workers
-from spreadlab.operators.joins import bounded_broadcast
 from spreadlab.session import work_dir
 from spreadlab.tables import read_table
 
@@ -209,7 +208,7 @@ class _Corpus:
         wanted = likely.select(F.col("a").alias("id")).distinct().union(likely.select("b").distinct()).distinct()
         wanted = stored(self.nodes.select("id", "node", "doc_id").join(wanted, "id"), f"{self.folder}/{name}-wanted")
         doc_ids = wanted.select(F.col("doc_id").alias("wanted")).distinct()
-        texts = self.docs.join(bounded_broadcast(doc_ids), F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
+        texts = self.docs.join(doc_ids, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
         sets = texts.select(self.full_sets("text").alias("s")).select("s.*")
         sets = sets.where("node is not null").dropDuplicates(["node"]).join(wanted.select("id", "node"), "node")
         sets = stored(sets.select("id", "shingles"), f"{self.folder}/{name}-sets")
@@ -246,6 +245,15 @@ class _Corpus:
         return connected_components(links.union(stars.where("node != component")))
 
 
+def _grouped(docs: DataFrame, percent: int, shingle_words: int) -> tuple[_Corpus, DataFrame]:
+    """``(doc_id, n_shingles, node, component)``, one row per document; both last are
+    null for documents without shingles."""
+    corpus = _Corpus(docs, percent, shingle_words)
+    groups = corpus.groups().withColumnRenamed("node", "id").join(corpus.nodes.select("id", "node"), "id", "right")
+    groups = groups.select("node", F.coalesce("component", "id").alias("component"))
+    return corpus, corpus.members.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
+
+
 def near_document_groups(docs: DataFrame, percent: int = 80, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)``, one row per row of ``docs``.
 
@@ -257,10 +265,7 @@ def near_document_groups(docs: DataFrame, percent: int = 80, shingle_words: int
     document without an id takes part and is kept only where its whole group has
     none.  Other columns of ``docs`` are not looked at.
     """
-    corpus = _Corpus(docs, percent, shingle_words)
-    groups = corpus.groups().withColumnRenamed("node", "id").join(corpus.nodes.select("id", "node"), "id", "right")
-    groups = groups.select("node", F.coalesce("component", "id").alias("component"))
-    members = corpus.members.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
+    _, members = _grouped(docs, percent, shingle_words)
     lowest = members.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("lowest"))
     out = members.join(lowest, "component", "left")
     grouped = F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("lowest"))
@@ -269,14 +274,36 @@ def near_document_groups(docs: DataFrame, percent: int = 80, shingle_words: int
 
 
 def without_near_copies(docs: DataFrame, percent: int = 80, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, all columns kept."""
-    kept = near_document_groups(docs, percent, shingle_words).where("kept").groupBy(F.col("doc_id").alias("kept_id")).agg(
-        F.count("*").alias("kept_rows"))
-    kept = stored(kept, f"{work_dir(docs.sparkSession, 'near-documents')}/kept")
-    rows = docs.join(bounded_broadcast(kept), F.col("doc_id").eqNullSafe(F.col("kept_id")))
-    single = rows.where("kept_rows = 1").select(*[docs[c] for c in docs.columns])
-    repeated = rows.where("kept_rows > 1").select(*[docs[c] for c in docs.columns]).dropDuplicates(["doc_id"])
-    return single.union(repeated)
+    """``docs`` with one row of each near-duplicate group, all columns kept.
+
+    The row with the smallest doc_id stays, one without an id only where its whole
+    group has none.  Rows whose text is null or has no words all stay.  Different texts
+    may share an id or have none: each is judged by its own text.
+    """
+    corpus, members = _grouped(docs, percent, shingle_words)
+    folder = work_dir(docs.sparkSession, "near-documents")
+    members = stored(members.select("doc_id", "node", "component"), f"{folder}/members")
+    # Null ids are last in this order.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "node")).alias("first")
+    kept = members.where("node is not null").groupBy("component").agg(first).select("first.doc_id", "first.node")
+    kept = stored(kept.union(members.where("node is null").select("doc_id", "node").distinct()), f"{folder}/kept")
+
+    # Rows that their id doesn't tell apart, which are few if any, are found by their text.
+    shared = members.groupBy("doc_id").count().where("count > 1 or doc_id is null").select(F.col("doc_id").alias("shared_id"))
+    shared = stored(shared, f"{folder}/shared")
+    kept = kept.withColumnsRenamed({"doc_id": "kept_id", "node": "kept_node"})
+    plain = kept.join(shared, F.col("kept_id").eqNullSafe(F.col("shared_id")), "left_anti")
+    rows = docs.join(plain, docs["doc_id"] == F.col("kept_id"), "left_semi")
+    if shared.isEmpty():
+        return rows
+    # Kept in one column, so that no name can clash.
+    same = docs.join(shared, docs["doc_id"].eqNullSafe(F.col("shared_id")), "left_semi").select(
+        F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    same = same.withColumn("node", corpus.full_sets("row.text")["node"])
+    same = stored(same.join(kept, F.col("row.doc_id").eqNullSafe(F.col("kept_id")) & F.col("node").eqNullSafe(F.col("kept_node")),
+                            "left_semi").withColumn("doc_id", F.col("row.doc_id")), f"{folder}/same")
+    one = same.where("node is not null").dropDuplicates(["doc_id", "node"])
+    return rows.union(one.union(same.where("node is null")).select("row.*"))
 
 
 def near_documents_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,6 +69,34 @@ def test_one_of_each_group_stays(documents):
     assert sorted(r.doc_id for r in left.collect()) == [1, 3, 4]
 
 
+def test_a_family_of_unlike_members(documents):
+    """Texts that are each like a common one to about the limit, some like each other,
+    some cut short, some with a common addition."""
+    rng = random.Random(9)
+    base, extra = [f"x{i}" for i in range(120)], [f"e{i}" for i in range(40)]
+    rows = []
+    for i in range(90):
+        copy = rows[rng.randrange(len(rows))][1].split() if i and rng.random() < 0.4 else base[:]
+        for _ in range(rng.choice((2, 7, 8, 9, 11, 14))):
+            copy[rng.randrange(len(copy))] = f"r{rng.randrange(2000)}"
+        if rng.random() < 0.3:
+            copy = copy[rng.randrange(25):len(copy) - rng.randrange(25)] or copy
+        if rng.random() < 0.3:
+            copy += extra[rng.randrange(10):]
+        rows.append((i, " ".join(copy)))
+    for n in (2, 5):
+        assert result(near_document_groups(documents(rows), shingle_words=n)) == model(rows, n)
+    assert len({component for _, _, component, _ in model(rows)}) > 20
+
+
+def test_texts_without_an_id_are_judged_by_themselves(documents):
+    rows = [(None, "a b c"), (None, "d e f"), (None, "D e f"), (None, None), (None, ""), (7, "g h"), (7, "i j"), (7, "i j"),
+            (8, "g h"), (9, "a b c"), (5, "i j")]
+    left = without_near_copies(documents(rows))
+    assert sorted((r.doc_id or 0, (r.text or "").lower()) for r in left.collect()) == [
+        (0, ""), (0, ""), (0, "d e f"), (5, "i j"), (7, "g h"), (9, "a b c")]
+
+
 def test_copies_are_judged_by_five_words(documents):
     """Every twentieth word differs: most word pairs are shared, few runs of five are."""
     words = [f"x{i}" for i in range(200)]
