@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from spreadlab.llm.graphs import connected_components, stored
 from spreadlab.llm.wordarrays import Words, mix, text_chunks
-from spreadlab.llm.workers import ready_workers
+from spreadlab.llm.workers import ready_workers, return_freed_memory
 from spreadlab.session import work_dir
 from spreadlab.tables import read_table
 
@@ -104,6 +104,7 @@ def _full_sets(texts: pa.Array, shingle_words: int) -> pa.Array:
 
 def _values(signatures: pa.Array) -> np.ndarray:
     """Coordinate-value pairs of each signature as one integer each."""
+    return_freed_memory()
     table = np.frombuffer(b"".join(signatures.to_pylist()), dtype="<u4").reshape(-1, COORDINATES)
     return table.astype(np.uint64) | (np.arange(COORDINATES, dtype=np.uint64) << np.uint64(32))
 
@@ -152,11 +153,13 @@ def _postings(nodes: DataFrame) -> DataFrame:
 
 
 def _agreements(a: pa.Array, b: pa.Array) -> pa.Array:
+    return_freed_memory()
     same = np.frombuffer(b"".join(a.to_pylist()), np.uint8) == np.frombuffer(b"".join(b.to_pylist()), np.uint8)
     return pa.array(same.reshape(-1, COORDINATES).sum(axis=1, dtype=np.int32))
 
 
 def _shared(a: pa.Array, b: pa.Array) -> pa.Array:
+    return_freed_memory()
     out = []
     for x, y in zip(a, b):
         both = np.concatenate((np.frombuffer(x.as_buffer(), "<u8"), np.frombuffer(y.as_buffer(), "<u8")))

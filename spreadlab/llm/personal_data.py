@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from spreadlab.llm.graphs import stored
 from spreadlab.llm.spans import count_of, span_digest
-from spreadlab.llm.workers import ready_workers
+from spreadlab.llm.workers import ready_workers, return_freed_memory
 from spreadlab.session import work_dir
 from spreadlab.tables import read_table
 
@@ -191,6 +191,7 @@ def fit_span_model(codes: np.ndarray, counts: np.ndarray, rounds: int = 200) ->
 
 
 def _all_spans(texts: pa.Array) -> pa.Array:
+    return_freed_memory()
     out = []
     for text in texts.to_pylist():
         text = text or ""

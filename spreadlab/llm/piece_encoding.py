@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spreadlab.llm.workers import ready_workers
+from spreadlab.llm.workers import ready_workers, return_freed_memory
 from spreadlab.tables import read_table
 
 SPACE = "▁"
@@ -168,6 +168,7 @@ _encoders: dict[int, PieceEncoder] = {}
 
 def encoder_for(model: bytes) -> PieceEncoder:
     """One encoder per model and worker."""
+    return_freed_memory()
     key = hash(model)
     if key not in _encoders:
         _encoders[key] = PieceEncoder(model)

@@ -4,10 +4,13 @@ The mix is as large as the corpus.  Each source gets a share by weight, but at
 most ``MAX_REPEATS`` times its own size; what a full source cannot take is
 shared out again by weight.
 
-The mix is laid out in shards.  Each source's target is dealt out to them in whole
-words, so every shard keeps the weights to within a word per source, and a source
-gets its target however small it is beside the others.  A source fills its quotas
-from its documents in a seeded order, starting over when it runs out.
+The mix is laid out in shards of ``BLOCKS`` blocks with equally many words.  Blocks go
+to sources by Sainte-Laguë's rule: a source's 1st, 2nd, 3rd block has its target
+divided by 1, 3, 5 and so on, and the highest quotients win, shard after shard.  So
+every shard keeps the weights as well as whole blocks can.  What is left between a
+source's blocks and its target is settled in the last shard, so a source gets its
+target however small it is beside the others.  A source fills its quotas from its
+documents in a seeded order, starting over when it runs out.
 
 Everything here is DataFrame expressions.  The order is never materialised:
 words are summed per slice of the order, and only the slices in which a quota ends
@@ -27,6 +30,7 @@ from spreadlab.tables import read_table
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 SHARDS = 8
+BLOCKS = 1024
 # Slices of the seeded order per source.
 SLICES = 4096
 _SLICE_WIDTH = (1 << 62) // SLICES
@@ -68,16 +72,26 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rep
     return t.select("key", "source_size", F.coalesce(target, F.col("most").cast("double")).alias("target"))
 
 
-def shard_quotas(targets: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """``(key, shard, quota)``: the words each shard takes from each source.
-
-    The quotas of a source add up to its rounded target and differ by one word at
-    most.
-    """
-    t = targets.select("key", F.round("target").cast("long").alias("words"),
-                       F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
-    before, until = (F.floor(F.col("words") * (F.col("shard") + k) / shards) for k in (0, 1))
-    return t.select("key", "shard", (until - before).alias("quota"))
+def shard_quotas(targets: DataFrame, shards: int = SHARDS, blocks: int = BLOCKS) -> DataFrame:
+    """``(key, shard, quota)``: the words each shard takes from each source, from
+    ``(key, target)``.  The quotas of a source add up to its rounded target."""
+    every = Window.partitionBy()
+    t = targets.select("key", "target", F.sum("target").over(every).alias("total"), F.count("*").over(every).alias("sources"))
+    # No source can win more blocks than this.
+    most = F.ceil(F.col("target") * (shards * blocks + F.col("sources") / 2) / F.col("total") + 0.5)
+    each = t.where("target > 0").select("key", "target", F.explode(F.sequence(F.lit(1), most)).alias("n"))
+    place = F.row_number().over(Window.orderBy((F.col("target") / (2 * F.col("n") - 1)).desc(), "key", "n")) - 1
+    won = each.select("key", F.floor(place / blocks).alias("shard")).where(F.col("shard") < shards)
+    won = won.groupBy("key", "shard").agg(F.count("*").alias("won"))
+
+    by_shard = Window.partitionBy("key").orderBy("shard")
+    grid = t.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).join(won, ["key", "shard"], "left")
+    words = F.round("target").cast("long")
+    so_far = F.floor(F.sum(F.coalesce("won", F.lit(0))).over(by_shard) * F.col("total") / (shards * blocks))
+    until = F.when(F.col("shard") == shards - 1, words).otherwise(F.least(words, so_far))
+    grid = grid.withColumn("until", until)
+    before = F.coalesce(F.lag("until").over(by_shard), F.lit(0))
+    return grid.select("key", "shard", (F.col("until") - before).alias("quota"))
 
 
 def _plan(sized: DataFrame, folder: str) -> DataFrame:

@@ -12,6 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+from spreadlab.llm.workers import return_freed_memory
+
 # Texts are handled in chunks of about this many bytes, which bounds memory.
 # One longer text forms a chunk of its own.
 CHUNK_BYTES = 250_000
@@ -101,6 +103,7 @@ class Words:
 def text_chunks(column: pa.Array) -> Iterator[TextBytes]:
     """The texts of an Arrow string column in order, in chunks.  Null texts count
     as empty."""
+    return_freed_memory()
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_string())

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+from functools import cache
+
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from spreadlab.session import ship_package
@@ -21,3 +25,15 @@ def ready_workers(spark: SparkSession) -> None:
     for name, (default, ours) in BATCH_LIMITS.items():
         if spark.conf.get(name, default) == default:
             spark.conf.set(name, ours)
+
+
+@cache
+def return_freed_memory() -> None:
+    """Have this worker give large buffers back to the system as soon as they are freed.
+
+    Workers serve one stage after another, and by default each keeps about the most it
+    ever used.  To be called in a worker."""
+    pa.set_memory_pool(pa.system_memory_pool())
+    set_option = getattr(ctypes.CDLL(None), "mallopt", None)
+    if set_option:
+        set_option(-3, 1 << 20)  # M_MMAP_THRESHOLD: buffers from 1 MB on are mapped and unmapped

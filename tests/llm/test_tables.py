@@ -10,7 +10,7 @@ import pytest
 from spreadlab.llm.near_vectors import near_vector_groups
 from spreadlab.llm.quality_model import quality_scores, without_poor_texts
 from spreadlab.llm.quality_rules import apply_quality_rules
-from spreadlab.llm.source_mix import mix_documents, mixed_words
+from spreadlab.llm.source_mix import mix_documents, mixed_words, shard_quotas
 from spreadlab.llm.url_filter import judge_urls, labelled_urls
 
 
@@ -57,6 +57,22 @@ def test_mix_meets_targets(documents):
     assert mixed_words(documents(rows[:0])).count() == 0
 
 
+def test_blocks_go_to_the_highest_quotients(spark):
+    targets = {"a": 5300.0, "b": 2400.0, "c": 1299.6, "d": 1000.0, "e": 0.4, "f": 0.0}
+    shards, blocks = 4, 10
+    won = {k: [0] * shards for k in targets}
+    for i in range(shards * blocks):  # one block at a time
+        best = min(targets, key=lambda k: (-targets[k] / (2 * sum(won[k]) + 1), k))
+        won[best][i // blocks] += 1
+    table = spark.createDataFrame(list(targets.items()), "key string, target double")
+    got = {(r.key, r.shard): r.quota for r in shard_quotas(table, shards, blocks).collect()}
+    assert len(got) == shards * len(targets)
+    for key, own in won.items():
+        assert [got[key, s] for s in range(shards - 1)] == [n * 250 for n in own[:-1]]
+        assert sum(got[key, s] for s in range(shards)) == round(targets[key])
+        assert abs(got[key, shards - 1] - own[-1] * 250) <= 250
+
+
 def test_mix_keeps_a_tiny_source_beside_a_huge_one(documents):
     huge = [(i, "w " * 100_000, "en", "huge") for i in range(100)]
     docs = documents(huge + [(1000 + i, "w " * 10, "en", "tiny") for i in range(5)])
