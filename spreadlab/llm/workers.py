@@ -36,4 +36,5 @@ def return_freed_memory() -> None:
     pa.set_memory_pool(pa.system_memory_pool())
     set_option = getattr(ctypes.CDLL(None), "mallopt", None)
     if set_option:
-        set_option(-3, 1 << 20)  # M_MMAP_THRESHOLD: buffers from 1 MB on are mapped and unmapped
+        set_option(-3, 4 << 20)  # M_MMAP_THRESHOLD: from this size on, buffers are mapped and unmapped
+        set_option(-1, 64 << 20)  # M_TRIM_THRESHOLD: what may stay free for the many smaller ones
