@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadlab.operators.joins import bounded_broadcast
+from spreadlab.sinks.store import batch_name_of
 from spreadlab.sources.json_array import COMMENT_KEYS, read_json_arrays
 from spreadlab.sources.zstd import scan_zstd_dump
 from spreadlab.session import ship_package, work_dir
@@ -17,6 +18,7 @@ from spreadlab.tables import Archive
 
 DEFAULT_MAX_BYTES = 2_000_000_000
 
+
 def _shard_starts(max_bytes: int):
     """First line of every shard, over line sizes sorted by (file, line_no).  The fill
     carries across the batches of a partition."""
@@ -52,10 +54,10 @@ def reshard(lines: DataFrame, max_bytes: int = DEFAULT_MAX_BYTES) -> DataFrame:
 
 
 def write_shards(sharded: DataFrame, folder: str) -> str:
-    """Each shard as one NDJSON file ``<source file>.<shard>.ndjson``, lines in order.
-    Characters of the source file's path that don't suit a name become ``_``."""
+    """Each shard as one NDJSON file ``<source file>.<shard>.ndjson``, lines in order; the
+    source file's path is written as by ``batch_name``."""
     spark = sharded.sparkSession
-    name = F.concat_ws(".", F.regexp_replace("file", r"[^A-Za-z0-9._-]+", "_"), F.col("shard"), F.lit("ndjson"))
+    name = F.concat_ws(".", batch_name_of("file"), F.col("shard"), F.lit("ndjson"))
     out = sharded.withColumn("name", name).repartition("name").sortWithinPartitions("name", "file", "line_no")
     out.select("name", "line").write.partitionBy("name").text(f"{folder}/parts")
     # Spark names the file in each folder itself; one folder per shard.

@@ -8,16 +8,23 @@ instead of adding a second copy.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def batch_name(text: str) -> str:
-    """A folder-safe batch name for a source file or run label."""
-    return re.sub(r"[^A-Za-z0-9._-]+", "_", text) or "batch"
+    """A folder-safe batch name for a source file or run label.  Names that differ only
+    in special characters stay apart by a part of their hash."""
+    return re.sub(r"[^A-Za-z0-9._-]+", "_", text) + "-" + hashlib.md5(text.encode()).hexdigest()[:8]
+
+
+def batch_name_of(column: str) -> Column:
+    """``batch_name`` of a column."""
+    return F.concat(F.regexp_replace(column, r"[^A-Za-z0-9._-]+", "_"), F.lit("-"), F.substring(F.md5(column), 1, 8))
 
 
 class AppendTable:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from spreadlab.operators import cleaning
 from spreadlab.plans import ingest
 from spreadlab.sinks.files import materialise
-from spreadlab.sinks.store import AppendTable, batch_name
+from spreadlab.sinks.store import AppendTable, batch_name, batch_name_of
 from spreadlab.sources.zstd import read_zstd_lines, relative_name
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -67,8 +67,7 @@ class DumpLoader:
                                   f"{work}/cleaned")
             ingest.write_quarantine(cleaned, f"{work}/quarantine")
             rows = ingest.select_new_comments(cleaned.where(F.col("reason").isNull()), stored)
-        key_col = F.regexp_replace(F.col("file"), r"[^A-Za-z0-9._-]+", "_")
-        rows = rows.withColumn("source_file", F.col("file")).withColumn("_key", key_col)
+        rows = rows.withColumn("source_file", F.col("file")).withColumn("_key", batch_name_of("file"))
         # each file's rows land in the store batch named after it, replacing an earlier attempt
         self.store.append_batches(rows, "_key")
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)

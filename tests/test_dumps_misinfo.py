@@ -6,6 +6,7 @@ import os
 
 from spreadlab.plans import dumps, misinfo
 from spreadlab.session import work_dir
+from spreadlab.sinks.store import batch_name
 
 
 def _greedy(lines, max_bytes):
@@ -43,8 +44,9 @@ def test_one_file_per_shard(spark):
     folder = dumps.write_shards(dumps.reshard(lines, 9), work_dir(spark, "test_shards"))
     read = {name: open(os.path.join(folder, name), encoding="utf-8").read().splitlines()
             for name in os.listdir(folder) if not name.startswith(".")}
-    assert read == {"d_RS_1.zst.0.ndjson": ["x", "xx", "xxx"], "d_RS_1.zst.1.ndjson": ["xxxx"], "d_RS_1.zst.2.ndjson": ["xxxxx"],
-                    "d_RS_1.zst.3.ndjson": ["xxxxxx"], "d_RS_2.zst.0.ndjson": ["é"]}
+    one, two = batch_name("d/RS_1.zst"), batch_name("d_RS_2.zst")
+    assert read == {f"{one}.0.ndjson": ["x", "xx", "xxx"], f"{one}.1.ndjson": ["xxxx"], f"{one}.2.ndjson": ["xxxxx"],
+                    f"{one}.3.ndjson": ["xxxxxx"], f"{two}.0.ndjson": ["é"]}
 
 
 def test_ratio_examples(spark):

@@ -6,6 +6,7 @@ from spreadlab.schemas import create_core_tables
 from spreadlab.session import work_dir
 from spreadlab.sinks.files import read_csv, write_csv, write_lines
 from spreadlab.sources.ndjson import read_lines, read_ndjson_files, scan_ndjson
+from spreadlab.sinks.store import batch_name, batch_name_of
 
 
 def test_csv_round_trip_keeps_text_and_nulls(spark):
@@ -45,3 +46,10 @@ def test_core_tables_created_once(spark):
     assert sorted(create_core_tables(spark, out)) == ["articles", "comments", "submissions"]
     assert create_core_tables(spark, out) == []
     assert "text_ts" in spark.read.parquet(f"{out}/articles.parquet").columns
+
+
+def test_batch_names_keep_files_apart(spark):
+    names = ["a/RS_1.zst", "a_RS_1.zst", "é b/RC_2.zst", ""]
+    rows = spark.createDataFrame([(n,) for n in names], "file string").select("file", batch_name_of("file").alias("batch"))
+    assert {r.file: r.batch for r in rows.collect()} == {n: batch_name(n) for n in names}
+    assert len(set(map(batch_name, names))) == len(names)
