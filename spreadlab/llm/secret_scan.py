@@ -9,12 +9,19 @@ The cost of guessing a value is that of its cheapest description: it is cut into
 common words, dates, repeats, keyboard walks and plain characters, each with a
 cost in bits, and dynamic programming finds the cheapest cut.  Placeholders such
 as ``changeme`` or ``xxxxxxxx`` are cheap, random strings are not.
+
+A vocabulary file of a tokenizer makes ordinary words cheap too, so that prose such
+as "the pass is beautiful" holds no secret.
 """
 
 from __future__ import annotations
 
+import base64
 import math
+import os
 import re
+from collections.abc import Mapping
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,7 +61,7 @@ john david daniel thomas robert charlie jessica ashley andrew joshua batman poke
 flower purple orange yellow black silver golden tiger lion eagle angel devil happy lucky magic soccer hockey
 """.split()
 _RANK = {word: i + 1 for i, word in enumerate(COMMON_WORDS)}
-_LONGEST = max(map(len, COMMON_WORDS))
+_LONGEST = 20
 _LOOKALIKES = str.maketrans("@4301$57", "aaeoisst")
 _ROWS = ("qwertyuiop", "asdfghjkl", "zxcvbnm", "1234567890", "abcdefghijklmnopqrstuvwxyz", "azertyuiop")
 _NEXT = {a + b for row in _ROWS for a, b in zip(row, row[1:])} | {b + a for row in _ROWS for a, b in zip(row, row[1:])}
@@ -67,7 +74,27 @@ def _character_bits(c: str) -> float:
     return math.log2(size)
 
 
-def guess_bits(value: str) -> float:
+def default_vocabulary() -> str:
+    """The vocabulary of many languages in the folder named by TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
+@lru_cache(maxsize=2)
+def word_ranks(vocabulary: str | None = None) -> Mapping[str, int]:
+    """Known words with their ranks: the common parts of passwords, then the whole words
+    of four letters or more in a vocabulary file of base64 tokens, frequent ones first."""
+    ranks = dict(_RANK)
+    if vocabulary is not None:
+        with open(vocabulary, "rb") as lines:
+            for line in lines:
+                token = base64.b64decode(line.split()[0]).decode(errors="replace")
+                word = token[1:].lower()
+                if token[0] == " " and 4 <= len(word) <= _LONGEST and word.isalpha():
+                    ranks.setdefault(word, len(ranks) + 1)
+    return ranks
+
+
+def guess_bits(value: str, ranks: Mapping[str, int] = _RANK) -> float:
     """Bits of the cheapest cut of a value into known parts and plain characters."""
     low = value.lower()
     plain = low.translate(_LOOKALIKES)
@@ -81,10 +108,10 @@ def guess_bits(value: str) -> float:
 
         offer(i + 1, _character_bits(value[i]) + (value[i].isupper() and i > 0))
         for j in range(i + 3, min(len(value), i + _LONGEST) + 1):
-            rank = _RANK.get(low[i:j]) or _RANK.get(plain[i:j])
+            rank = ranks.get(low[i:j]) or ranks.get(plain[i:j])
             if rank:
                 capitals = sum(c.isupper() for c in value[i + 1: j])
-                offer(j, math.log2(rank) + 1 + min(capitals, j - i - capitals) + (low[i:j] not in _RANK))
+                offer(j, math.log2(rank) + 1 + min(capitals, j - i - capitals) + (low[i:j] not in ranks))
         m = _DATE.match(value, i)
         if m:
             offer(m.end(), math.log2(120) + (math.log2(365) if m.end() - i > 4 else 0))
@@ -104,7 +131,7 @@ def guess_bits(value: str) -> float:
     return best[-1]
 
 
-def secret_spans(text: str, least_bits: float = LEAST_BITS) -> list[tuple[int, int, str]]:
+def secret_spans(text: str, ranks: Mapping[str, int] = _RANK, least_bits: float = LEAST_BITS) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` of the fixed forms, and of values with a high guess
     cost that overlap none of them, by start and then kind."""
     low = text.encode(errors="replace").lower()
@@ -123,7 +150,7 @@ def secret_spans(text: str, least_bits: float = LEAST_BITS) -> list[tuple[int, i
             while at < len(fixed) and fixed[at][1] <= a:
                 at += 1
             free = all(x >= b or y <= a for x, y, _ in fixed[at: at + len(KINDS)])
-            if free and b - a >= 6 and guess_bits(text[a:b]) >= least_bits:
+            if free and b - a >= 6 and guess_bits(text[a:b], ranks) >= least_bits:
                 found.append((a, b, GUESSED))
         found.sort(key=lambda s: (s[0], ORDER[s[2]]))
     return found
@@ -132,27 +159,31 @@ def secret_spans(text: str, least_bits: float = LEAST_BITS) -> list[tuple[int, i
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
-def secrets_in(text: Column | str) -> Column:
+def secrets_in(text: Column | str, vocabulary: str | None = None) -> Column:
     """The spans of a text column; offsets are code points, ends exclusive."""
     def scan(texts: pa.Array) -> pa.Array:
-        rows = [[{"kind": k, "start": a, "end": b} for a, b, k in secret_spans(t or "")]
+        ranks = word_ranks(vocabulary)
+        rows = [[{"kind": k, "start": a, "end": b} for a, b, k in secret_spans(t or "", ranks)]
                 for t in texts.to_pylist()]
         span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
         return pa.array(rows, pa.list_(span))
     return F.arrow_udf(scan, SPANS)(text)
 
 
-def find_secrets(docs: DataFrame) -> DataFrame:
+def find_secrets(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """``(doc_id, spans)`` for every row of ``docs``.  Null and empty texts have no
-    spans; repeated rows give repeated results.  Other columns are not looked at."""
+    spans; repeated rows give repeated results.  Other columns are not looked at.
+
+    ``vocabulary`` is a file of words that cost little to guess, at the same path on
+    all workers; without it only the common parts of passwords do."""
     ready_workers(docs.sparkSession)
-    return docs.select("doc_id", secrets_in("text").alias("spans"))
+    return docs.select("doc_id", secrets_in("text", vocabulary).alias("spans"))
 
 
 def secret_scan_job(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in the whole documents table: counts per fixed form, a digest of the
     fixed spans and the list of all spans."""
-    found = find_secrets(read_table(spark, folder, "documents"))
+    found = find_secrets(read_table(spark, folder, "documents"), default_vocabulary())
     fixed = F.filter("spans", lambda s: s["kind"] != GUESSED)
     counts = [count_of(kind).alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(span_digest(fixed), 256).alias("base_sha256"),

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from spreadlab.llm import personal_data, secret_scan
 from spreadlab.llm.personal_data import fixed_spans, mask_personal_data, personal_spans
-from spreadlab.llm.secret_scan import find_secrets, guess_bits, secret_spans
+from spreadlab.llm.secret_scan import find_secrets, guess_bits, secret_spans, word_ranks
 
 CARD = "4111 1111 1111 1111"
 
@@ -65,6 +65,16 @@ def test_guess_cost():
     assert [text[a:b] for a, b, _ in secret_spans(text)] == ["Zk8!qP2#vR", "Tq9zLw4mXy"]
 
 
+def test_prose_holds_no_credentials():
+    ranks = word_ranks(secret_scan.default_vocabulary())
+    for prose in ("The mountain pass is beautiful", "our pass: international", "credentials: university degree",
+                  "la clave es importante", "the pass is wonderful-experience"):
+        assert secret_spans(prose, ranks) == []
+    # Invented credentials.
+    for value in ("Zk8!qP2#vR", "b7tdb7az4a5q", "mountain-harvest-window-pencil"):
+        assert [s[2] for s in secret_spans(f"the pass is {value}", ranks)] == [secret_scan.GUESSED]
+
+
 def test_very_long_texts_take_linear_time():
     for piece in ("1", "a", "+1 ", "a@", "password ", "1.", "f", "AKIA", "pwd: "):
         text = piece * (200_000 // len(piece))
