@@ -1,8 +1,8 @@
 """Text quality scores learned from trusted good documents and unlabelled text.
 
-Positive-unlabelled learning: labelled good documents are the positives, and a
-sample of the corpus, whose quality nobody judged, stands for the mixture.  The
-classifier minimises the non-negative unbiased risk
+Positive-unlabelled learning: labelled good documents are the positives, and the
+whole corpus, whose quality nobody judged, is the mixture.  The classifier minimises
+the non-negative unbiased risk
 
     prior * risk(positives as good)
     + max(0, risk(unlabelled as bad) - prior * risk(positives as bad))
@@ -17,6 +17,7 @@ line and word lengths); language, source, ids and labels are never used.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,13 +25,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spreadlab.llm.graphs import stored
 from spreadlab.llm.wordarrays import TextBytes, Words, text_chunks
 from spreadlab.llm.workers import ready_workers
+from spreadlab.session import work_dir
 from spreadlab.tables import read_table
 
-# Most rows used for training from each of the two kinds.  The rows with the
-# smallest hashes of their ids are taken.
-SAMPLE_ROWS = 20_000
+# Most labelled good documents used for training: those with the smallest hashes of
+# their ids.
+GOOD_ROWS = 20_000
 GOOD_SCORE = 0.3
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -97,32 +100,75 @@ class QualityModel:
         return F.arrow_udf(scores, "double")(text)
 
 
-def fit_weights(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 50,
+@dataclass
+class Totals:
+    """Means over the unlabelled texts at some weights: the loss of calling them bad,
+    its gradient and its second derivatives."""
+
+    loss: float
+    gradient: np.ndarray
+    curve: np.ndarray
+
+
+def _sums(x: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """Count, loss, gradient and second derivatives of some texts, in one row."""
+    x = _expanded(x)
+    z = x @ w
+    p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+    curve = (x * (p * (1 - p))[:, None]).T @ x
+    return np.concatenate([[len(x), np.logaddexp(0, z).sum()], x.T @ p, curve.ravel()])
+
+
+def _means(sums: np.ndarray, size: int) -> Totals:
+    means = sums[1:] / max(sums[0], 1)
+    return Totals(means[0], means[1: size + 1], means[size + 1:].reshape(size, size))
+
+
+def corpus_totals(measured: DataFrame, w: np.ndarray) -> Totals:
+    """Totals of the array column ``m``, added up in the tasks and then by Spark."""
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = 0
+        for batch in batches:
+            if batch.num_rows:
+                sums = sums + _sums(np.asarray(batch.column(0).flatten()).reshape(batch.num_rows, -1), w)
+        if np.ndim(sums):
+            yield pa.RecordBatch.from_pydict({"place": np.arange(len(sums)), "value": sums})
+
+    parts = measured.select("m").mapInArrow(partial, "place long, value double")
+    rows = parts.groupBy("place").agg(F.sum("value")).collect()  # one row per weight and pair of weights
+    sums = np.zeros(2 + len(w) + len(w) ** 2)
+    for place, value in rows:
+        sums[place] = value
+    return _means(sums, len(w))
+
+
+def fit_weights(good: np.ndarray, totals: Callable[[np.ndarray], Totals], prior: float, steps: int = 50,
                 ridge: float = 1e-4) -> np.ndarray:
     """Weights of least non-negative unbiased risk.
 
     With the logistic loss and a linear score z the unbiased risk is the convex
     ``mean(log(1 + exp(z of unlabelled))) - prior * mean(z of positives)``, so
-    Newton steps find its minimum.  A step that would push the estimated risk on
-    bad documents below zero is shortened, and the fit ends there.
+    Newton steps find its minimum.  ``totals`` goes over the unlabelled texts once
+    per step.  A step that would push the estimated risk on bad documents below zero
+    is shortened, and the fit ends there.
     """
-    good, unlabelled = _expanded(good), _expanded(unlabelled)
-
-    def bad_risk(w: np.ndarray) -> float:
-        return np.logaddexp(0, unlabelled @ w).mean() - prior * np.logaddexp(0, good @ w).mean()
-
+    good = _expanded(good)
     pull = prior * good.mean(axis=0)
     w = np.zeros(good.shape[1])
+    now = totals(w)
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(unlabelled @ w, -30, 30)))
-        grad = unlabelled.T @ p / len(p) - pull + ridge * w
-        curve = (unlabelled * (p * (1 - p))[:, None]).T @ unlabelled / len(p) + ridge * np.eye(len(w))
-        step, size = np.linalg.solve(curve, grad), 1.0
-        while size > 1e-3 and bad_risk(w - size * step) < 0:
+        step = np.linalg.solve(now.curve + ridge * np.eye(len(w)), now.gradient - pull + ridge * w)
+        size = 1.0
+        while size > 1e-3:
+            there = totals(w - size * step)
+            if there.loss >= prior * np.logaddexp(0, good @ (w - size * step)).mean():
+                break
             size /= 2
-        if size <= 1e-3 or np.abs(step).max() < 1e-6:
+        else:
+            break
+        w, now = w - size * step, there
+        if np.abs(size * step).max() < 1e-4:
             break
-        w = w - size * step
     return w
 
 
@@ -133,27 +179,27 @@ def held_out(doc_id: Column | str) -> Column:
                               F.lit(""))) % 5 == 0
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
+def fit_quality_model(docs: DataFrame, labels: DataFrame, good_rows: int = GOOD_ROWS) -> QualityModel:
     """Learn from ``labels (doc_id, quality)`` of documents that are not held out.
 
-    At most ``sample_rows`` good and ``sample_rows`` unlabelled documents are
-    read for training.  A document labelled both ways counts as bad.  Without a
-    good document there is nothing to learn, and every text scores 0.5.
+    The unlabelled side is every document that is not held out.  At most ``good_rows``
+    labelled good ones are used.  A document labelled both ways counts as bad.  Without
+    a good document there is nothing to learn, and every text scores 0.5.
     """
     ready_workers(docs.sparkSession)
     judged = labels.where("doc_id is not null and quality is not null").where(~held_out("doc_id"))
     judged = judged.groupBy("doc_id").agg(F.min("quality").alias("quality"))
     prior = judged.agg(F.avg(F.col("quality").cast("double"))).first()[0]
-    good = judged.where("quality = 1").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    free = docs.select("doc_id").where("doc_id is not null").where(~held_out("doc_id"))
-    free = free.orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(sample_rows).distinct()
-    chosen = good.withColumn("is_good", F.lit(True)).union(free.withColumn("is_good", F.lit(False)))
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most 2 * sample_rows ids
-    rows = rows.select("is_good", F.arrow_udf(measures, "array<double>")("text").alias("m")).toPandas()
-    x, is_good = np.array(rows["m"].tolist()), rows["is_good"].to_numpy(dtype=bool)
-    if prior is None or not is_good.any() or is_good.all():
+    if not prior:
+        return QualityModel(None)
+    free = docs.where("doc_id is not null").where(~held_out("doc_id"))
+    free = stored(free.select("doc_id", F.arrow_udf(measures, "array<double>")("text").alias("m")),
+                  f"{work_dir(docs.sparkSession, 'quality-model')}/measures")
+    chosen = judged.where("quality = 1").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(good_rows)
+    good = free.join(F.broadcast(chosen), "doc_id").select("m").toPandas()["m"]  # at most good_rows ids
+    if good.empty:
         return QualityModel(None)
-    return QualityModel(fit_weights(x[is_good], x[~is_good], min(prior, 0.99)))
+    return QualityModel(fit_weights(np.array(good.tolist()), lambda w: corpus_totals(free, w), min(prior, 0.99)))
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ Each text gets a few measures (word length, symbols, repeated lines, repeated
 passages).  Instead of one cutoff for all, each language and source has limits
 of its own: quantile sketches of every measure are built per language and
 source, and a text fails where a measure lies far outside the middle half of its
-group.  Sketches merge, so groups with few texts borrow the limits of their
-language, and the sketches of new data can be added to stored ones.
+group.  Sketches merge, so the fewer texts a group has, the more its limits lean on
+those of its language, and the sketches of new data can be added to stored ones.
 
 Two fixed rules hold everywhere: a text needs 20 words, and at most 30 percent
 of its words may lie in passages of eight words that it repeats.
@@ -28,13 +28,13 @@ from spreadlab.tables import read_table
 LEAST_WORDS = 20
 REPEATED_PERCENT = 30
 WINDOW = 8
-# A group with fewer texts takes the limits of its language.
-LEAST_TEXTS = 200
+# The limits of a language count in each of its groups like this many texts.
+LANGUAGE_TEXTS = 200
 # How many times the width of the middle half a measure may lie outside it.
 REACH = 5
 # Measures with the least width that the middle half counts with, so that a group
 # of nearly equal texts does not reject small differences.
-MEASURES = {"word_length": 0.5, "symbols_per_word": 0.05, "repeated_lines": 0.1, "repeated_words": 0.1}
+MEASURES = {"word_length": 0.5, "symbols_per_word": 0.05, "repeated_lines": 0.07, "repeated_words": 0.05}
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _CONTINUATION = (np.arange(256) & 0xC0) == 0x80
@@ -103,15 +103,22 @@ def measure_sketches(measured: DataFrame) -> DataFrame:
 
 
 def limits(sketches: DataFrame) -> DataFrame:
-    """``(lang, source, low_*, high_*)``: the range of each measure per group."""
+    """``(lang, source, low_*, high_*)``: the range of each measure per group.
+
+    A group's quartiles are blended with those of its language by its share of texts.
+    Where the two differ, the range is widened by the spread of such a mixture, which
+    shrinks as the group grows.  So a source of its own kind keeps its typical texts."""
     wide = sketches.groupBy("lang").agg(*[F.kll_merge_agg_double(m).alias(f"{m}_of_lang") for m in MEASURES])
     both = sketches.alias("s").join(wide.withColumnRenamed("lang", "wide_lang"),
                                     F.col("lang").eqNullSafe(F.col("wide_lang")))
+    share = F.col("texts") / (F.col("texts") + LANGUAGE_TEXTS)
     out = []
     for m, least in MEASURES.items():
-        sketch = F.when(F.col("texts") >= LEAST_TEXTS, F.col(m)).otherwise(F.col(f"{m}_of_lang"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        reach = F.greatest(high - low, F.lit(least)) * REACH
+        (low, lang_low), (high, lang_high) = (
+            [F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for sketch in (m, f"{m}_of_lang")] for q in (0.25, 0.75))
+        apart = F.sqrt(share * (1 - share)) * F.greatest(F.abs(low - lang_low), F.abs(high - lang_high))
+        low, high = share * low + (1 - share) * lang_low, share * high + (1 - share) * lang_high
+        reach = F.greatest(high - low, apart, F.lit(least)) * REACH
         out += [(low - reach).alias(f"low_{m}"), (high + reach).alias(f"high_{m}")]
     return both.select("lang", "source", *out)
 

@@ -108,6 +108,28 @@ def test_quality_rules(documents):
     assert got[0].kept and not got[1].kept and not got[2].kept
 
 
+def test_limits_follow_the_source(documents):
+    text = lambda i, length: " ".join(f"{i}x{k}".rjust(length, "a") for k in range(25))
+    rows = [(i, text(i, 9), "en", "plain") for i in range(400)] + [(400, text(400, 30), "en", "plain")]
+    rows += [(i, text(i, 30), "en", "long words") for i in range(500, 520)] + [(600, text(600, 30), "en", "single")]
+    again = " ".join(f"r{k}" for k in range(14))
+    rows += [(700, f"{again} {text(700, 9)} {text(701, 9)} {text(702, 9)} {again}", "en", "plain")]
+    got = {r.doc_id: r for r in apply_quality_rules(documents(rows)).collect()}
+    assert not any(r.base_failed for r in got.values())
+    assert {i for i, r in got.items() if not r.kept} == {400, 600, 700}
+
+
+def test_corpus_totals_equal_one_sum(spark):
+    from spreadlab.llm.quality_model import corpus_totals
+    rng = np.random.default_rng(3)
+    x, w = rng.normal(size=(1000, 3)), rng.normal(size=7)
+    got = corpus_totals(spark.createDataFrame([(r.tolist(),) for r in x], "m array<double>").repartition(7), w)
+    full = np.hstack([x, x * x, np.ones((1000, 1))])
+    p = 1 / (1 + np.exp(-full @ w))
+    assert got.loss == pytest.approx(-np.log(1 - p).mean()) and got.gradient == pytest.approx(full.T @ p / 1000)
+    assert got.curve == pytest.approx(full.T @ (full * (p * (1 - p))[:, None]) / 1000)
+
+
 def test_urls(spark):
     urls = {"https://a.EXAMPLE.org/es/1": ("a.example.org", "/es/1", "example.org/es/", "block"),
             "http://example.org/en/12?x": ("example.org", "/en/12", "example.org/en/1", "block"),
