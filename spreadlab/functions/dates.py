@@ -23,6 +23,12 @@ def epoch_month(col: Column | str) -> Column:
     return F.trunc(epoch_day(col), "month")
 
 
+def month_number(col: Column | str) -> Column:
+    """UTC calendar month of epoch seconds as the number yyyymm."""
+    day = epoch_day(col)
+    return F.year(day) * 100 + F.month(day)
+
+
 def date_to_epoch(value: str | _dt.date) -> int:
     """Epoch seconds of UTC midnight at the start of a 'YYYY-MM-DD' date."""
     d = _dt.date.fromisoformat(value) if isinstance(value, str) else value

@@ -34,14 +34,15 @@ def insert_one_key(rows: DataFrame, stored_keys: DataFrame, key: str, order: str
 
 
 def insert_two_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str] = ("id", "url_hash"),
-                    order: str = "_seq") -> DataFrame:
+                    order: str = "_seq", stored_second: DataFrame | None = None) -> DataFrame:
     """Rows to insert when a row must be new on both keys.  The rounds work on
-    the narrow (order, key, key) projection; full rows are joined back once."""
+    the narrow (order, key, key) projection; full rows are joined back once.
+    ``stored_second`` holds the stored values of the second key, if not ``stored``."""
     k1, k2 = keys
     shared_root(rows.sparkSession)
     fresh = (rows.select(order, k1, k2)
              .join(stored.select(k1), k1, "left_anti")
-             .join(stored.select(k2), k2, "left_anti"))
+             .join((stored if stored_second is None else stored_second).select(k2), k2, "left_anti"))
     # An exact repeat of (k1, k2) can never be inserted after its first copy.
     cand = (fresh.where(F.col(k1).isNotNull() & F.col(k2).isNotNull())
             .groupBy(k1, k2).agg(F.min(order).alias(order)).checkpoint())

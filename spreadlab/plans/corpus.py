@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from spreadlab.functions import text
 from spreadlab.functions.dates import date_to_epoch, epoch_day, epoch_month
+from spreadlab.plans.ingest import ingest_submissions, monthly_submissions
 from spreadlab.plans.search import DEFAULT_PHRASES, DEFAULT_TERMS, score_articles, search_any, with_analysed
 from spreadlab.session import work_dir
 from spreadlab.sinks.files import CSV_WRITE_OPTIONS, materialise, write_csv
@@ -52,8 +53,14 @@ def date_window(start: str, end: str, include_end_day: bool = False) -> tuple[in
 
 
 def posts_in_range(submissions: DataFrame, start: str, end: str, include_end_day: bool = False) -> DataFrame:
+    """Posts created in the range.  Of a table partitioned by ``month``, only the
+    months of the range are read."""
     lo, hi = date_window(start, end, include_end_day)
-    return submissions.where(F.col("created_utc").between(lo, hi))
+    posts = submissions.where(F.col("created_utc").between(lo, hi))
+    if "month" in submissions.columns:
+        first, last = (int(day[:4] + day[5:7]) for day in (start, end))
+        posts = posts.where(F.col("month").between(first, last))
+    return posts
 
 
 def corpus_submissions(articles: DataFrame, submissions: DataFrame, terms: Sequence[str] = DEFAULT_TERMS,
@@ -202,6 +209,16 @@ def topic_corpus_submissions_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_topic_corpus(spark, folder, parts=["submissions"]).submissions
 
 
+def topic_posts_after_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic corpus posts among the stored posts and those that the dumps add, from a
+    store laid out by month."""
+    out, arc = work_dir(spark, "topic_posts_after_load"), Archive(spark, folder)
+    store = monthly_submissions(spark, f"{out}/store")
+    store.append(arc.submissions, "archive")
+    ingest_submissions(arc.dump_lines, store, out)
+    return corpus_submissions(arc.articles, store.by_month())
+
+
 def topic_corpus_articles_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_topic_corpus(spark, folder).articles
 

@@ -61,6 +61,11 @@ class AppendTable:
             out = out.unionByName(p)
         return out
 
+    def key_values(self, key: str, exclude_batch: str | None = None) -> DataFrame:
+        """The stored values of a unique key.  A load leaves out its own batch, which an
+        earlier attempt may have written and which it replaces."""
+        return self.read(exclude_batch=exclude_batch).select(key)
+
     def append(self, rows: DataFrame, name: str) -> DataFrame:
         """Write ``rows`` as batch ``name`` (replacing an earlier attempt) and
         return them as written."""
@@ -78,5 +83,7 @@ class AppendTable:
 
     def next_id(self, column: str) -> int:
         """One past the largest stored value of a serial column (a single scalar)."""
+        if not self.base_paths and self._appended() is None:
+            return 1
         row = self.read().agg(F.max(column).alias("m")).first()
         return int(row["m"] or 0) + 1
