@@ -34,7 +34,7 @@ LANGUAGE_TEXTS = 200
 REACH = 5
 # Measures with the least width that the middle half counts with, so that a group
 # of nearly equal texts does not reject small differences.
-MEASURES = {"word_length": 0.5, "symbols_per_word": 0.05, "repeated_lines": 0.07, "repeated_words": 0.05}
+MEASURES = {"word_length": 0.5, "symbols_per_word": 0.05, "repeated_lines": 0.07, "repeated_words": 0.1}
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _CONTINUATION = (np.arange(256) & 0xC0) == 0x80

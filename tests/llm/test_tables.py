@@ -112,8 +112,8 @@ def test_limits_follow_the_source(documents):
     text = lambda i, length: " ".join(f"{i}x{k}".rjust(length, "a") for k in range(25))
     rows = [(i, text(i, 9), "en", "plain") for i in range(400)] + [(400, text(400, 30), "en", "plain")]
     rows += [(i, text(i, 30), "en", "long words") for i in range(500, 520)] + [(600, text(600, 30), "en", "single")]
-    again = " ".join(f"r{k}" for k in range(14))
-    rows += [(700, f"{again} {text(700, 9)} {text(701, 9)} {text(702, 9)} {again}", "en", "plain")]
+    lines = [f"{text(700 + k, 9)}\nthe same" for k in range(5)]
+    rows += [(700, "\n".join(lines), "en", "plain")]  # 4 of 10 lines repeat
     got = {r.doc_id: r for r in apply_quality_rules(documents(rows)).collect()}
     assert not any(r.base_failed for r in got.values())
     assert {i for i, r in got.items() if not r.kept} == {400, 600, 700}
