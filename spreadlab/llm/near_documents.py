@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from spreadlab.llm.graphs import connected_components, stored
 from spreadlab.llm.wordarrays import Words, mix, text_chunks
-from spreadlab.llm.workers import ready_workers, return_freed_memory
+from spreadlab.workers import ready_workers, return_freed_memory
 from spreadlab.session import work_dir
 from spreadlab.tables import read_table
 

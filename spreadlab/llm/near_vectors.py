@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadlab.llm.graphs import connected_components, stored
-from spreadlab.llm.workers import ready_workers
+from spreadlab.workers import ready_workers
 from spreadlab.session import work_dir
 from spreadlab.tables import read_table
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from spreadlab.llm.graphs import stored
 from spreadlab.llm.spans import count_of, span_digest
-from spreadlab.llm.workers import ready_workers, return_freed_memory
+from spreadlab.workers import ready_workers, return_freed_memory
 from spreadlab.session import work_dir
 from spreadlab.tables import read_table
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spreadlab.llm.workers import ready_workers, return_freed_memory
+from spreadlab.workers import ready_workers, return_freed_memory
 from spreadlab.tables import read_table
 
 SPACE = "▁"

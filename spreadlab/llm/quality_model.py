@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from spreadlab.llm.graphs import stored
 from spreadlab.llm.wordarrays import TextBytes, Words, text_chunks
-from spreadlab.llm.workers import ready_workers
+from spreadlab.workers import ready_workers
 from spreadlab.session import work_dir
 from spreadlab.tables import read_table
 

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadlab.llm.spans import count_of, span_digest
-from spreadlab.llm.workers import ready_workers
+from spreadlab.workers import ready_workers
 from spreadlab.tables import read_table
 
 KINDS = ("assign", "access", "hex")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from spreadlab.llm.graphs import stored
 from spreadlab.llm.merge_encoding import word_encoder
-from spreadlab.llm.workers import ready_workers
+from spreadlab.workers import ready_workers
 from spreadlab.operators.joins import bounded_broadcast
 from spreadlab.session import work_dir
 from spreadlab.tables import read_table

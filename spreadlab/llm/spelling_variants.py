@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from spreadlab.llm.graphs import stored
 from spreadlab.llm.wordarrays import mix
-from spreadlab.llm.workers import ready_workers
+from spreadlab.workers import ready_workers
 from spreadlab.session import work_dir
 
 WORD = r"[A-Za-zÀ-ÿ]+"

@@ -30,7 +30,7 @@ from spreadlab.llm.graphs import stored
 from spreadlab.llm.merge_encoding import byte_encoder
 from spreadlab.llm.pair_table import PairTable
 from spreadlab.llm.piece_encoding import default_model, encoder_for
-from spreadlab.llm.workers import ready_workers
+from spreadlab.workers import ready_workers
 from spreadlab.session import work_dir
 from spreadlab.tables import read_table
 

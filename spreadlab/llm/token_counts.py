@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadlab.llm.piece_encoding import REMEMBERED_WORDS, SPACE, default_model
-from spreadlab.llm.workers import ready_workers
+from spreadlab.workers import ready_workers
 from spreadlab.tables import read_table
 
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")

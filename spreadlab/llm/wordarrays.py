@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from spreadlab.llm.workers import return_freed_memory
+from spreadlab.workers import return_freed_memory
 
 # Texts are handled in chunks of about this many bytes, which bounds memory.
 # One longer text forms a chunk of its own.

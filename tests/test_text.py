@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from hypothesis import given, settings, strategies as st
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,6 +43,29 @@ def test_lexeme_map_positions(spark):
     assert m[1] == {} and m[2] == {}
 
 
+@settings(max_examples=50, deadline=None)
+@given(st.lists(st.none() | st.lists(st.sampled_from(["lab", "labs", "the", "5g", "ünder", "leaks", "leak"]), max_size=12),
+                max_size=6))
+def test_lexeme_maps_of_a_batch(batch):
+    want = []
+    for tokens in batch:
+        places = {}
+        for i, token in enumerate(tokens or [], start=1):
+            if stemmer.lexeme(token) is not None:
+                places.setdefault(stemmer.lexeme(token), []).append(i)
+        want.append(list(places.items()))
+    lists = pa.array([["left", "out"], *batch], pa.list_(pa.string()))[1:]
+    assert text._lexeme_maps(lists).to_pylist() == want
+
+
+def test_searched_texts_reach_python_in_small_batches(spark):
+    own = spark.newSession()
+    arts = own.range(3000, numPartitions=1).selectExpr("id", "'h' as url_hash", "'covid news' as article_text")
+    assert search.search_any(arts).count() == 3000
+    rows = F.arrow_udf(lambda ids: pa.array([len(ids)] * len(ids)), "long")
+    assert own.range(3000, numPartitions=1).select(rows("id").alias("n")).agg(F.max("n")).first()[0] <= 500
+
+
 def _match(spark, texts, pred):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, t string")
     df = df.withColumn("ts", text.lexemes("t"))
