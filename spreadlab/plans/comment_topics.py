@@ -18,8 +18,8 @@ from spreadlab.functions import stemmer, text
 from spreadlab.functions.dates import epoch_month
 from spreadlab.plans.corpus import run_topic_corpus
 from spreadlab.plans.search import DEFAULT_PHRASES
-from spreadlab.session import ship_package
 from spreadlab.tables import Archive
+from spreadlab.workers import ready_workers
 
 
 def word_beginnings(lexeme: str) -> list[str]:
@@ -46,7 +46,7 @@ def may_mention(body: Column | str, phrases: Sequence[str]) -> Column:
 def phrase_mentions(comments: DataFrame, phrases: Sequence[str] = DEFAULT_PHRASES) -> DataFrame:
     """One row per comment and phrase that its body contains, as articles are searched
     for phrases; the columns of ``comments`` but ``body``, and ``phrase``."""
-    ship_package(comments.sparkSession)
+    ready_workers(comments.sparkSession)
     likely = comments.where(may_mention("body", phrases)).withColumn("_ts", text.lexemes("body"))
     held = F.array(*[F.when(text.contains_phrase(F.col("_ts"), p), F.lit(p)) for p in dict.fromkeys(phrases)])
     return likely.select(*[c for c in comments.columns if c != "body"], F.explode(F.array_compact(held)).alias("phrase"))

@@ -4,6 +4,9 @@ import re
 from collections import defaultdict
 from datetime import datetime, timezone
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from spreadlab.functions import stemmer, text
 from spreadlab.plans import comment_topics, corpus
 from spreadlab.plans.search import DEFAULT_PHRASES, search_phrase
@@ -51,3 +54,11 @@ def test_trend(spark, small):
     got = comment_topics.comment_phrase_trend_job(spark, small)
     assert got.columns == ["month", "phrase", "comments", "authors", "corpus_comments"]
     assert {tuple(r) for r in got.collect()} == {(*k, n, len(a), c) for k, (n, a, c) in want.items()} and want
+
+
+def test_comments_reach_python_in_small_batches(spark):
+    own = spark.newSession()
+    comments = own.range(3000, numPartitions=1).selectExpr("id", "'a lab leak' as body")
+    assert comment_topics.phrase_mentions(comments, ["lab leak"]).count() == 3000
+    rows = F.arrow_udf(lambda ids: pa.array([len(ids)] * len(ids)), "long")
+    assert own.range(3000, numPartitions=1).select(rows("id").alias("n")).agg(F.max("n")).first()[0] <= 500
