@@ -62,8 +62,8 @@ _summaries = F.pandas_udf(_summary_batch, StringType()).asNondeterministic()
 
 
 def summary(text: Column | str, title: Column | str) -> Column:
-    from spreadlab.session import ship_package
-    ship_package()
+    from spreadlab.workers import ready_workers
+    ready_workers()
     t = F.col(text) if isinstance(text, str) else text
     h = F.col(title) if isinstance(title, str) else title
     return _summaries(t, h)

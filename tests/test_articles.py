@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from spreadlab.operators.html_extract import extract
+from spreadlab.operators.html_extract import extract, extract_pages
 from spreadlab.operators.summarize import sentences, summarize
 from spreadlab.plans import articles
 from spreadlab.session import work_dir
@@ -154,3 +156,11 @@ def test_refresh_articles_in_an_archive(spark, small):
     actions = {r.action for r in changed}
     assert actions == {"repaired", "added"} and all(len(r.article_text) >= 100 for r in changed)
     assert all((r.id is None) == (r.action == "added") for r in changed)
+
+
+def test_pages_reach_python_in_small_batches(spark):
+    own = spark.newSession()
+    pages = own.range(3000, numPartitions=1).selectExpr("string(id) as url", "'<p>made up for the test</p>' as html")
+    assert extract_pages(pages, ["url"]).count() == 3000
+    rows = F.arrow_udf(lambda ids: pa.array([len(ids)] * len(ids)), "long")
+    assert own.range(3000, numPartitions=1).select(rows("id").alias("n")).agg(F.max("n")).first()[0] <= 500
