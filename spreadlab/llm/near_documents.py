@@ -10,17 +10,17 @@ How the links are found:
 2. Each distinct set gets a signature of ``COORDINATES`` minimum hashes.  Two
    sets agree on each coordinate with a probability equal to their similarity.
    A pair is a candidate when at least ``MATCHES`` coordinates agree.
-3. Sets are posted under their coordinate-value pairs.  A pair with ``MATCHES``
-   agreements has at least one among any ``COORDINATES - MATCHES + 1`` of its
-   coordinates, so only that many are posted: the rarest in the corpus.
-4. Each posting list first compares its members with one of them.  Members of
-   the same group need no further comparison, so the second pass compares only
-   members of different groups.  No list is expanded into all its pairs, and no
-   pair that could join two groups is left out.
-5. Candidates are confirmed on the full shingle sets.
+3. Sets are posted under ``BANDS`` groups of coordinates.  A posting list holds
+   the sets that agree on a whole group, so unlike texts rarely meet in one.
+4. The members of a list are compared with its head, the member that most others
+   resemble, and with the head of the family around it.  That finds most groups.
+5. Two members of different groups can only be linked if both differ from a common
+   reference in the same shingles.  They meet where they share a rare one of those
+   differences, so no list is expanded into all its pairs and no link is left out.
+6. Candidates are confirmed on the full shingle sets.
 
 A pair at exactly 0.8 is missed by the signature with a probability below
-0.0002, at 0.85 below 0.000001.
+0.0003, at 0.85 below 0.000002.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spreadlab.llm.graphs import connected_components, stored
@@ -42,12 +42,17 @@ from spreadlab.tables import read_table
 SHINGLE_WORDS = 5
 COORDINATES = 64
 MATCHES = 38
-POSTED = COORDINATES - MATCHES + 1
-# Value frequencies are counted in this many bins; they only order the postings.
-FREQUENCY_BINS = 1 << 16
+BANDS = 24
+BAND_COORDINATES = 4
+# The columns of a parity bitmap, 64 bits each.
+BITMAP = [f"bits{i}" for i in range(8)]
 
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 63, (2, COORDINATES), dtype=np.uint64) | np.uint64(1)
 
+# Each coordinate is in one band or two, with other companions in the second.
+_BANDS = np.concatenate([np.random.default_rng(k).permutation(COORDINATES) for k in (1, 2)])[
+    : BANDS * BAND_COORDINATES].reshape(BANDS, BAND_COORDINATES)
+
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per chunk of texts: the sorted distinct shingle hashes of all its texts
@@ -102,54 +107,15 @@ def _full_sets(texts: pa.Array, shingle_words: int) -> pa.Array:
                                       names=["node", "shingles"])
 
 
-def _values(signatures: pa.Array) -> np.ndarray:
-    """Coordinate-value pairs of each signature as one integer each."""
+def _band_values(signatures: pa.Array) -> pa.Array:
+    """One integer per band of each signature."""
     return_freed_memory()
-    table = np.frombuffer(b"".join(signatures.to_pylist()), dtype="<u4").reshape(-1, COORDINATES)
-    return table.astype(np.uint64) | (np.arange(COORDINATES, dtype=np.uint64) << np.uint64(32))
-
-
-def _bins(values: np.ndarray) -> np.ndarray:
-    return (mix(values) % np.uint64(FREQUENCY_BINS)).astype(np.int64)
-
-
-def _frequencies(nodes: DataFrame) -> np.ndarray:
-    """Postings per frequency bin, over all signatures."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(FREQUENCY_BINS, dtype=np.int64)
-        for batch in batches:
-            if batch.num_rows:
-                total += np.bincount(_bins(_values(batch["signature"])).ravel(), minlength=FREQUENCY_BINS)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["bin", "n"])
-
-    rows = nodes.select("signature").mapInArrow(count, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n"))
-    out = np.zeros(FREQUENCY_BINS, dtype=np.uint64)
-    for r in rows.collect():  # at most FREQUENCY_BINS rows
-        out[r["bin"]] = r["n"]
-    return out
-
-
-def _postings(nodes: DataFrame) -> DataFrame:
-    """``(value, id, n_shingles)`` for the rarest coordinates of each set."""
-    frequency = _frequencies(nodes)
-
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            values = _values(batch["signature"])
-            # One order for the whole corpus: by frequency, then by hash.
-            order = np.minimum(frequency[_bins(values)], np.uint64((1 << 30) - 1)) << np.uint64(34)
-            order |= mix(values) >> np.uint64(30)
-            rarest = np.argpartition(order, POSTED - 1, axis=1)[:, :POSTED]
-            rows = pa.array(np.repeat(np.arange(len(values)), POSTED))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.take_along_axis(values, rarest, axis=1).ravel().astype(np.int64)),
-                 batch["id"].take(rows), batch["n_shingles"].take(rows)], names=["value", "id", "n_shingles"])
-
-    return nodes.select("id", F.col("n_shingles").cast("int"), "signature").mapInArrow(
-        post, "value long, id long, n_shingles int")
+    table = np.frombuffer(b"".join(signatures.to_pylist()), dtype="<u4").reshape(-1, COORDINATES).astype(np.uint64)
+    values = np.tile(np.arange(BANDS, dtype=np.uint64), (len(table), 1))
+    for k in range(BAND_COORDINATES):
+        values = mix(values * np.uint64(3) + table[:, _BANDS[:, k]])
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(table) + 1, dtype=np.int32) * BANDS),
+                                    pa.array(values.ravel().view(np.int64)))
 
 
 def _agreements(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -168,6 +134,25 @@ def _shared(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(out, pa.int64())
 
 
+def _differences(sets: pa.Array, references: pa.Array) -> pa.Array:
+    """The shingles that only one of a set and its reference has, how many of them the
+    reference lacks, and their parity bitmap: bit i tells whether an odd number of
+    them fall on i."""
+    return_freed_memory()
+    differences, added, bitmaps = [], [], []
+    for x, y in zip(sets, references):
+        own, other = np.frombuffer(x.as_buffer(), "<u8"), np.frombuffer(y.as_buffer(), "<u8")
+        apart = np.setxor1d(own, other, assume_unique=True)
+        differences.append(apart.view(np.int64))
+        added.append((len(apart) + len(own) - len(other)) // 2)
+        odd = np.bincount((mix(apart) % np.uint64(64 * len(BITMAP))).astype(np.int64), minlength=64 * len(BITMAP)) & 1
+        bitmaps.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+    longs = np.array(bitmaps, dtype=np.int64).reshape(-1, len(BITMAP))
+    return pa.StructArray.from_arrays(
+        [pa.array(differences, pa.list_(pa.int64())), pa.array(added, pa.int64()), *(pa.array(c) for c in longs.T.copy())],
+        names=["shingles", "n_added", *BITMAP])
+
+
 def _low_bytes(signatures: pa.Array) -> pa.Array:
     """One byte per coordinate: agreeing values agree here too."""
     return pa.array([s[::4] for s in signatures.to_pylist()], pa.binary())
@@ -200,21 +185,27 @@ class _Corpus:
     def similar_sizes(self, a: str, b: str):
         return F.least(a, b) * 100 >= F.greatest(a, b) * self.percent
 
-    def confirmed(self, pairs: DataFrame, name: str) -> DataFrame:
-        """The pairs ``(a, b)`` whose signatures agree often enough and whose full
-        sets are similar enough."""
-        sketch = self.nodes.select("id", "sketch")
-        ends = [sketch.select(F.col("id").alias(x), F.col("sketch").alias(f"s{x}")) for x in "ab"]
-        agreements = F.arrow_udf(_agreements, "int")("sa", "sb")
-        likely = pairs.join(ends[0], "a").join(ends[1], "b").where(agreements >= MATCHES)
-        likely = stored(likely.select("a", "b"), f"{self.folder}/{name}-likely")
-        wanted = likely.select(F.col("a").alias("id")).distinct().union(likely.select("b").distinct()).distinct()
-        wanted = stored(self.nodes.select("id", "node", "doc_id").join(wanted, "id"), f"{self.folder}/{name}-wanted")
+    def full_sets_of(self, ids: DataFrame) -> DataFrame:
+        """``(id, shingles)`` for the distinct sets with these ids."""
+        wanted = stored(self.nodes.select("id", "node", "doc_id").join(ids, "id"), f"{self.folder}/wanted")
         doc_ids = wanted.select(F.col("doc_id").alias("wanted")).distinct()
         texts = self.docs.join(doc_ids, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
         sets = texts.select(self.full_sets("text").alias("s")).select("s.*")
         sets = sets.where("node is not null").dropDuplicates(["node"]).join(wanted.select("id", "node"), "node")
-        sets = stored(sets.select("id", "shingles"), f"{self.folder}/{name}-sets")
+        return stored(sets.select("id", "shingles"), f"{self.folder}/sets")
+
+    def with_agreements(self, pairs: DataFrame, a: str, b: str) -> DataFrame:
+        """The pairs with the number of coordinates on which their signatures agree."""
+        sketch = self.nodes.select("id", "sketch")
+        ends = [sketch.select(F.col("id").alias(x), F.col("sketch").alias(f"s{x}")) for x in (a, b)]
+        agreements = F.arrow_udf(_agreements, "int")(f"s{a}", f"s{b}")
+        return pairs.join(ends[0], a).join(ends[1], b).select(*pairs.columns, agreements.alias("agreements"))
+
+    def confirmed(self, pairs: DataFrame, sets: DataFrame, name: str) -> DataFrame:
+        """The pairs ``(a, b)`` whose signatures agree often enough and whose full
+        sets are similar enough."""
+        likely = self.with_agreements(pairs, "a", "b").where(F.col("agreements") >= MATCHES)
+        likely = stored(likely.select("a", "b"), f"{self.folder}/{name}-likely")
         ends = [sets.select(F.col("id").alias(x), F.col("shingles").alias(f"s{x}")) for x in "ab"]
         both = likely.join(ends[0], "a").join(ends[1], "b").select(
             "a", "b", F.arrow_udf(_shared, "long")("sa", "sb").alias("shared"),
@@ -222,29 +213,86 @@ class _Corpus:
         found = both.where(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * self.percent)
         return stored(found.select("a", "b"), f"{self.folder}/{name}-links")
 
+    def lists(self) -> DataFrame:
+        """``(value, id, head, root)`` for the posting lists with several members.
+
+        ``head`` is the member whose own lists are the longest, so the one most like
+        the others.  ``root`` is the best head that any member has in any of its lists."""
+        postings = self.nodes.select("id", F.explode(F.arrow_udf(_band_values, "array<long>")("signature")).alias("value"))
+        lengths = postings.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
+        shared = stored(postings.join(lengths, "value"), f"{self.folder}/postings")
+        weights = shared.groupBy("id").agg(F.sum("n").alias("weight"))
+        heads = shared.join(weights, "id").groupBy("value").agg(F.max(F.struct("weight", "id")).alias("head"))
+        headed = stored(shared.select("value", "id").join(heads, "value"), f"{self.folder}/heads")
+        best = headed.groupBy("id").agg(F.max("head").alias("best"))
+        roots = headed.join(best, "id").groupBy("value").agg(F.max("best").alias("root"))
+        return stored(headed.join(roots, "value").select("value", "id", F.col("head.id").alias("head"),
+                                                         F.col("root.id").alias("root")), f"{self.folder}/lists")
+
+    def apart(self, members: DataFrame, sets: DataFrame) -> DataFrame:
+        """Pairs ``(a, b)`` of different components that may be linked, among the members
+        ``(reference, id, component)`` of each reference.
+
+        Let x and y differ from their reference in the shingles D(x) and D(y).  Then x and
+        y differ in what only one of D(x) and D(y) has, so links share many differences.
+        Of two members in different components one, x, is not linked with the reference.
+        From that follow two lower bounds for the number they share, one from x alone and
+        one from y alone.  So both have a shared difference among their rarest ones,
+        counted from the front until fewer than the bound are left."""
+        p = self.percent
+        ends = [sets.select(F.col("id").alias(x), F.col("shingles").alias(f"s{x}")) for x in ("id", "reference")]
+        differ = members.join(ends[0], "id").join(ends[1], "reference").select(
+            "reference", "id", "component", (F.length("sid") / 8).cast("long").alias("size"),
+            (F.length("sreference") / 8).cast("long").alias("reference_size"),
+            F.arrow_udf(_differences, "shingles array<long>, n_added long, " + ", ".join(f"{c} long" for c in BITMAP))(
+                "sid", "sreference").alias("d"))
+        differ = differ.select("reference", "id", "component", "size", "reference_size", "d.*").withColumn(
+            "n", F.size("shingles").cast("long"))
+        # Twice (100 + p) times the least number shared, from x; below zero if x is linked with the reference.
+        differ = differ.withColumn("excess", F.col("n") * (100 + p) - (F.col("size") + F.col("reference_size")) * (100 - p))
+        differ = differ.withColumns({
+            "from_x": F.when(F.col("excess") > 0, F.col("n") - F.floor(F.col("excess") / (2 * (100 + p)))).otherwise(0),
+            "from_y": F.col("n") - F.floor((F.col("n_added") * p + (F.col("n") - F.col("n_added")) * 100) / (100 + p))})
+        differ = stored(differ, f"{self.folder}/differences")
+
+        tokens = differ.select("reference", "id", "n", "from_x", "from_y", F.explode("shingles").alias("shingle"))
+        counts = tokens.groupBy("reference", "shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+        own = Window.partitionBy("reference", "id")
+        tokens = tokens.join(counts, ["reference", "shingle"]).withColumn(
+            "rank", F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("holders", "shingle")))
+        tokens = tokens.where(F.col("rank") <= F.greatest("from_x", "from_y")).select(
+            "reference", "shingle", "id", (F.col("rank") <= F.col("from_x")).alias("as_x"),
+            (F.col("rank") <= F.col("from_y")).alias("as_y"))
+        about = differ.select("reference", "id", "component", "size", *BITMAP)
+        tokens = stored(tokens.join(about, ["reference", "id"]), f"{self.folder}/rare-differences")
+        x, y = (tokens.where(f"as_{e}").select("reference", "shingle", *(F.col(c).alias(f"{e}_{c}") for c in (
+            "id", "component", "size", *BITMAP))) for e in "xy")
+        # No more bits can differ than shingles do.
+        bits = sum((F.bit_count(F.col(f"x_{c}").bitwiseXOR(F.col(f"y_{c}"))) for c in BITMAP), F.lit(0))
+        near = bits * (100 + p) <= (F.col("x_size") + F.col("y_size")) * (100 - p)
+        pairs = x.join(y, ["reference", "shingle"]).where(
+            (F.col("x_component") != F.col("y_component")) & self.similar_sizes("x_size", "y_size") & near)
+        return pairs.select(F.least("x_id", "y_id").alias("a"), F.greatest("x_id", "y_id").alias("b")).distinct()
+
     def groups(self) -> DataFrame:
         """``(node, component)`` for every set linked with another; both are ids of
         the distinct sets."""
-        postings = _postings(self.nodes)
-        heads = postings.groupBy("value").agg(
-            F.count("*").alias("n"), F.min(F.struct("id", "n_shingles")).alias("head")).where("n > 1")
-        shared = stored(postings.join(heads.select("value", "head"), "value"), f"{self.folder}/postings")
-        first = shared.where((F.col("id") != F.col("head.id"))
-                             & self.similar_sizes("n_shingles", "head.n_shingles"))
-        first = first.select(F.col("id").alias("a"), F.col("head.id").alias("b")).distinct()
-        stars = stored(connected_components(self.confirmed(first, "first")), f"{self.folder}/stars")
-
-        own = shared.select("value", "id", "n_shingles").join(stars.withColumnRenamed("node", "id"), "id", "left")
-        own = own.withColumn("component", F.coalesce("component", "id"))
-        split = own.groupBy("value", "component").count().groupBy("value").agg(
-            F.count("*").alias("n"), F.max_by("component", F.struct("count", "component")).alias("main")).where("n > 1")
-        rest = own.join(split.select("value", "main"), "value").where("component != main")
-        rest = rest.select("value", F.col("id").alias("a"), F.col("n_shingles").alias("na"),
-                           F.col("component").alias("ca"))
-        pairs = rest.join(own, "value").where((F.col("ca") != F.col("component"))
-                                              & self.similar_sizes("na", "n_shingles"))
-        pairs = pairs.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
-        links = self.confirmed(pairs, "second")
+        lists = self.lists()
+        sets = self.full_sets_of(lists.select("id").distinct())
+        spokes = lists.select(F.col("id").alias("a"), F.explode(F.array("head", "root")).alias("b")).where("a != b").distinct()
+        stars = stored(connected_components(self.confirmed(spokes, sets, "first")), f"{self.folder}/stars")
+
+        # The root is the reference of a list unless its head is quite another text.
+        near = self.with_agreements(lists.select("head", "root").distinct(), "head", "root")
+        reference = F.when(F.col("agreements") * 2 >= COORDINATES, F.col("root")).otherwise(F.col("head"))
+        members = lists.join(near, ["head", "root"]).select(reference.alias("reference"), "id").where(
+            "id != reference").distinct()
+        members = members.join(stars.withColumnRenamed("node", "id"), "id", "left").select(
+            "reference", "id", F.coalesce("component", "id").alias("component"))
+        members = stored(members, f"{self.folder}/members")
+        split = members.groupBy("reference").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        members = members.join(split.where("low != high").select("reference"), "reference")
+        links = self.confirmed(self.apart(members, sets), sets, "second")
         return connected_components(links.union(stars.where("node != component")))
 
 

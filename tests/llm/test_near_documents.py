@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import re
 
+from spreadlab.llm import near_documents
 from spreadlab.llm.near_documents import near_document_groups, without_near_copies
 
 
@@ -112,3 +113,25 @@ def test_all_pairs_of_the_sample(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     rows = [(r.doc_id, r.text) for r in docs.collect()]
     assert result(near_document_groups(docs, shingle_words=2)) == model(rows)
+
+
+def test_compared_pairs_grow_with_the_family(documents, monkeypatch):
+    """Half of the texts are like the common one, half just too unlike it."""
+    compared = []
+    confirmed = near_documents._Corpus.confirmed
+
+    def counted(corpus, pairs, *rest):
+        compared.append(pairs.count())
+        return confirmed(corpus, pairs, *rest)
+
+    monkeypatch.setattr(near_documents._Corpus, "confirmed", counted)
+    rng = random.Random(5)
+    base = [f"x{i}" for i in range(150)]
+    rows = [(0, " ".join(base))]
+    for i in range(1, 401):
+        copy = base[:]
+        for k in rng.sample(range(0, 150, 2), 4 if i % 2 else 10):
+            copy[k] = f"r{rng.randrange(10 ** 6)}"
+        rows.append((i, " ".join(copy)))
+    assert result(near_document_groups(documents(rows), shingle_words=2)) == model(rows)
+    assert sum(compared) < 10 * len(rows)
