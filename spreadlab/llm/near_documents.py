@@ -17,7 +17,9 @@ How the links are found:
 5. Two members of different groups can only be linked if both differ from a common
    reference in the same shingles.  They meet where they share a rare one of those
    differences, so no list is expanded into all its pairs and no link is left out.
-6. Candidates are confirmed on the full shingle sets.
+6. Candidates are confirmed on the full shingle sets.  A set meets each of its
+   references once.  What it has differently is all that later comparisons need, so
+   whole sets are not sent to every pair.
 
 A pair at exactly 0.8 is missed by the signature with a probability below
 0.0003, at 0.85 below 0.000002.
@@ -124,16 +126,6 @@ def _agreements(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(same.reshape(-1, COORDINATES).sum(axis=1, dtype=np.int32))
 
 
-def _shared(a: pa.Array, b: pa.Array) -> pa.Array:
-    return_freed_memory()
-    out = []
-    for x, y in zip(a, b):
-        both = np.concatenate((np.frombuffer(x.as_buffer(), "<u8"), np.frombuffer(y.as_buffer(), "<u8")))
-        both.sort()
-        out.append(int(np.count_nonzero(both[1:] == both[:-1])))
-    return pa.array(out, pa.int64())
-
-
 def _differences(sets: pa.Array, references: pa.Array) -> pa.Array:
     """The shingles that only one of a set and its reference has, how many of them the
     reference lacks, and their parity bitmap: bit i tells whether an odd number of
@@ -186,13 +178,13 @@ class _Corpus:
         return F.least(a, b) * 100 >= F.greatest(a, b) * self.percent
 
     def full_sets_of(self, ids: DataFrame) -> DataFrame:
-        """``(id, shingles)`` for the distinct sets with these ids."""
+        """``ids`` with the shingles of these distinct sets; other columns stay."""
         wanted = stored(self.nodes.select("id", "node", "doc_id").join(ids, "id"), f"{self.folder}/wanted")
         doc_ids = wanted.select(F.col("doc_id").alias("wanted")).distinct()
         texts = self.docs.join(doc_ids, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
         sets = texts.select(self.full_sets("text").alias("s")).select("s.*")
-        sets = sets.where("node is not null").dropDuplicates(["node"]).join(wanted.select("id", "node"), "node")
-        return stored(sets.select("id", "shingles"), f"{self.folder}/sets")
+        sets = sets.where("node is not null").dropDuplicates(["node"]).join(wanted.drop("doc_id"), "node")
+        return stored(sets.drop("node"), f"{self.folder}/sets")
 
     def with_agreements(self, pairs: DataFrame, a: str, b: str) -> DataFrame:
         """The pairs with the number of coordinates on which their signatures agree."""
@@ -201,16 +193,10 @@ class _Corpus:
         agreements = F.arrow_udf(_agreements, "int")(f"s{a}", f"s{b}")
         return pairs.join(ends[0], a).join(ends[1], b).select(*pairs.columns, agreements.alias("agreements"))
 
-    def confirmed(self, pairs: DataFrame, sets: DataFrame, name: str) -> DataFrame:
-        """The pairs ``(a, b)`` whose signatures agree often enough and whose full
-        sets are similar enough."""
-        likely = self.with_agreements(pairs, "a", "b").where(F.col("agreements") >= MATCHES)
-        likely = stored(likely.select("a", "b"), f"{self.folder}/{name}-likely")
-        ends = [sets.select(F.col("id").alias(x), F.col("shingles").alias(f"s{x}")) for x in "ab"]
-        both = likely.join(ends[0], "a").join(ends[1], "b").select(
-            "a", "b", F.arrow_udf(_shared, "long")("sa", "sb").alias("shared"),
-            ((F.length("sa") + F.length("sb")) / 8).alias("total"))
-        found = both.where(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * self.percent)
+    def confirmed(self, pairs: DataFrame, name: str) -> DataFrame:
+        """The pairs ``(a, b)`` whose sets are similar enough.  ``total`` is the sum of
+        both sizes, ``apart`` the number of shingles that only one of them has."""
+        found = pairs.where((F.col("total") - F.col("apart")) * 100 >= (F.col("total") + F.col("apart")) * self.percent)
         return stored(found.select("a", "b"), f"{self.folder}/{name}-links")
 
     def lists(self) -> DataFrame:
@@ -229,9 +215,27 @@ class _Corpus:
         return stored(headed.join(roots, "value").select("value", "id", F.col("head.id").alias("head"),
                                                          F.col("root.id").alias("root")), f"{self.folder}/lists")
 
-    def apart(self, members: DataFrame, sets: DataFrame) -> DataFrame:
-        """Pairs ``(a, b)`` of different components that may be linked, among the members
-        ``(reference, id, component)`` of each reference.
+    def differences(self, compared: DataFrame) -> DataFrame:
+        """``compared``, pairs ``(reference, id, member)``, with the sizes of both sets and
+        the shingles that only one of them has."""
+        to = F.struct("reference", "member")
+        ends = compared.select("id", to.alias("to"), F.lit(False).alias("is_reference")).union(
+            compared.select("reference").distinct().select("reference", F.lit(None), F.lit(True)))
+        sets = self.full_sets_of(ends.groupBy("id").agg(F.collect_list("to").alias("to"),
+                                                        F.max("is_reference").alias("is_reference")))
+        references = sets.where("is_reference").select(F.col("id").alias("reference"), F.col("shingles").alias("sreference"))
+        differ = sets.select("id", F.col("shingles").alias("sid"), F.explode("to").alias("to")).select("id", "sid", "to.*")
+        differ = differ.join(references, "reference").select(
+            "reference", "id", "member", (F.length("sid") / 8).cast("long").alias("size"),
+            (F.length("sreference") / 8).cast("long").alias("reference_size"),
+            F.arrow_udf(_differences, "shingles array<long>, n_added long, " + ", ".join(f"{c} long" for c in BITMAP))(
+                "sid", "sreference").alias("d"))
+        differ = differ.select("reference", "id", "member", "size", "reference_size", "d.*")
+        return stored(differ.withColumn("n", F.size("shingles").cast("long")), f"{self.folder}/differences")
+
+    def apart(self, differ: DataFrame) -> DataFrame:
+        """Pairs ``(a, b, total, apart)`` of different components that may be linked, among
+        the members of each reference, given with their differences and ``component``.
 
         Let x and y differ from their reference in the shingles D(x) and D(y).  Then x and
         y differ in what only one of D(x) and D(y) has, so links share many differences.
@@ -240,20 +244,12 @@ class _Corpus:
         one from y alone.  So both have a shared difference among their rarest ones,
         counted from the front until fewer than the bound are left."""
         p = self.percent
-        ends = [sets.select(F.col("id").alias(x), F.col("shingles").alias(f"s{x}")) for x in ("id", "reference")]
-        differ = members.join(ends[0], "id").join(ends[1], "reference").select(
-            "reference", "id", "component", (F.length("sid") / 8).cast("long").alias("size"),
-            (F.length("sreference") / 8).cast("long").alias("reference_size"),
-            F.arrow_udf(_differences, "shingles array<long>, n_added long, " + ", ".join(f"{c} long" for c in BITMAP))(
-                "sid", "sreference").alias("d"))
-        differ = differ.select("reference", "id", "component", "size", "reference_size", "d.*").withColumn(
-            "n", F.size("shingles").cast("long"))
         # Twice (100 + p) times the least number shared, from x; below zero if x is linked with the reference.
         differ = differ.withColumn("excess", F.col("n") * (100 + p) - (F.col("size") + F.col("reference_size")) * (100 - p))
         differ = differ.withColumns({
             "from_x": F.when(F.col("excess") > 0, F.col("n") - F.floor(F.col("excess") / (2 * (100 + p)))).otherwise(0),
             "from_y": F.col("n") - F.floor((F.col("n_added") * p + (F.col("n") - F.col("n_added")) * 100) / (100 + p))})
-        differ = stored(differ, f"{self.folder}/differences")
+        differ = stored(differ, f"{self.folder}/split")
 
         tokens = differ.select("reference", "id", "n", "from_x", "from_y", F.explode("shingles").alias("shingle"))
         counts = tokens.groupBy("reference", "shingle").agg(F.count("*").alias("holders")).where("holders > 1")
@@ -272,27 +268,45 @@ class _Corpus:
         near = bits * (100 + p) <= (F.col("x_size") + F.col("y_size")) * (100 - p)
         pairs = x.join(y, ["reference", "shingle"]).where(
             (F.col("x_component") != F.col("y_component")) & self.similar_sizes("x_size", "y_size") & near)
-        return pairs.select(F.least("x_id", "y_id").alias("a"), F.greatest("x_id", "y_id").alias("b")).distinct()
+        # Any reference that both have in common tells how far they are apart.
+        pairs = pairs.groupBy(F.least("x_id", "y_id").alias("a"), F.greatest("x_id", "y_id").alias("b")).agg(
+            F.min("reference").alias("reference"))
+        for end in "ab":
+            pairs = pairs.join(differ.select("reference", F.col("id").alias(end), F.col("size").alias(f"size_{end}"),
+                                             F.col("shingles").alias(f"d{end}")), ["reference", end])
+        return pairs.select("a", "b", (F.col("size_a") + F.col("size_b")).alias("total"), (
+            F.size("da") + F.size("db") - 2 * F.size(F.array_intersect("da", "db"))).alias("apart"))
 
     def groups(self) -> DataFrame:
         """``(node, component)`` for every set linked with another; both are ids of
         the distinct sets."""
         lists = self.lists()
-        sets = self.full_sets_of(lists.select("id").distinct())
-        spokes = lists.select(F.col("id").alias("a"), F.explode(F.array("head", "root")).alias("b")).where("a != b").distinct()
-        stars = stored(connected_components(self.confirmed(spokes, sets, "first")), f"{self.folder}/stars")
+        spokes = lists.select("id", F.explode(F.array("head", "root")).alias("reference")).where("id != reference").distinct()
+        likely = self.with_agreements(spokes, "id", "reference").where(F.col("agreements") >= MATCHES)
 
         # The root is the reference of a list unless its head is quite another text.
         near = self.with_agreements(lists.select("head", "root").distinct(), "head", "root")
         reference = F.when(F.col("agreements") * 2 >= COORDINATES, F.col("root")).otherwise(F.col("head"))
         members = lists.join(near, ["head", "root"]).select(reference.alias("reference"), "id").where(
             "id != reference").distinct()
-        members = members.join(stars.withColumnRenamed("node", "id"), "id", "left").select(
-            "reference", "id", F.coalesce("component", "id").alias("component"))
         members = stored(members, f"{self.folder}/members")
+        # A single member has no other to be compared with.
+        several = members.groupBy("reference").count().where("count > 1")
+        members = members.join(several, "reference", "left_semi").select("reference", "id", F.lit(True).alias("member"))
+        compared = members.union(likely.select("reference", "id", F.lit(False)))
+        compared = stored(compared.groupBy("reference", "id").agg(F.max("member").alias("member")), f"{self.folder}/compared")
+
+        differ = self.differences(compared)
+        spokes = differ.select(F.col("id").alias("a"), F.col("reference").alias("b"),
+                               (F.col("size") + F.col("reference_size")).alias("total"), F.col("n").alias("apart"))
+        stars = stored(connected_components(self.confirmed(spokes, "first")), f"{self.folder}/stars")
+
+        members = compared.where("member").join(stars.withColumnRenamed("node", "id"), "id", "left").select(
+            "reference", "id", F.coalesce("component", "id").alias("component"))
+        members = stored(members, f"{self.folder}/components")
         split = members.groupBy("reference").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         members = members.join(split.where("low != high").select("reference"), "reference")
-        links = self.confirmed(self.apart(members, sets), sets, "second")
+        links = self.confirmed(self.apart(differ.join(members, ["reference", "id"])), "second")
         return connected_components(links.union(stars.where("node != component")))
 
 
@@ -342,15 +356,18 @@ def without_near_copies(docs: DataFrame, percent: int = 80, shingle_words: int =
     # Rows that their id doesn't tell apart, which are few if any, are found by their text.
     shared = members.groupBy("doc_id").count().where("count > 1 or doc_id is null").select(F.col("doc_id").alias("shared_id"))
     shared = stored(shared, f"{folder}/shared")
-    kept = kept.withColumnsRenamed({"doc_id": "kept_id", "node": "kept_node"})
-    plain = kept.join(shared, F.col("kept_id").eqNullSafe(F.col("shared_id")), "left_anti")
-    rows = docs.join(plain, docs["doc_id"] == F.col("kept_id"), "left_semi")
+    # The others are found by the ids that go.  These are mostly the shorter list, short enough
+    # to be sent to the texts where they are.
+    gone = members.select("doc_id").join(kept.select("doc_id"), "doc_id", "left_anti").union(shared)
+    gone = stored(gone.where("doc_id is not null").distinct().withColumnRenamed("doc_id", "gone_id"), f"{folder}/gone")
+    rows = docs.where(docs["doc_id"].isNotNull()).join(gone, docs["doc_id"] == F.col("gone_id"), "left_anti")
     if shared.isEmpty():
         return rows
     # Kept in one column, so that no name can clash.
     same = docs.join(shared, docs["doc_id"].eqNullSafe(F.col("shared_id")), "left_semi").select(
         F.struct(*[docs[c] for c in docs.columns]).alias("row"))
     same = same.withColumn("node", corpus.full_sets("row.text")["node"])
+    kept = kept.withColumnsRenamed({"doc_id": "kept_id", "node": "kept_node"})
     same = stored(same.join(kept, F.col("row.doc_id").eqNullSafe(F.col("kept_id")) & F.col("node").eqNullSafe(F.col("kept_node")),
                             "left_semi").withColumn("doc_id", F.col("row.doc_id")), f"{folder}/same")
     one = same.where("node is not null").dropDuplicates(["doc_id", "node"])

@@ -135,3 +135,16 @@ def test_compared_pairs_grow_with_the_family(documents, monkeypatch):
         rows.append((i, " ".join(copy)))
     assert result(near_document_groups(documents(rows), shingle_words=2)) == model(rows)
     assert sum(compared) < 10 * len(rows)
+
+
+def test_texts_stay_in_place_when_few_go(spark, documents, capsys):
+    """The short list of removed ids goes to the texts; the long one of kept ids would not fit."""
+    docs = documents([(i, f"a{i} b{i} c{i}") for i in range(3000)] + [(3000 + i, f"A{i} b{i} c{i}") for i in range(5)])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "3k")
+    try:
+        left = without_near_copies(docs)
+        left.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+        assert sorted(r.doc_id for r in left.select("doc_id").collect()) == list(range(3000))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
